@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendfeed.operators import reports
+from trendfeed.plans.sql_fragments import RECENCY_ORDER, iso_instant
 from trendfeed.plans.tables import OBSERVATIONS, observations
 from trendfeed.sources.store import read_table
 from trendfeed.sources.tables import table_path
@@ -44,3 +45,37 @@ def chart_series_all(spark: SparkSession, base_dir: str) -> DataFrame:
 def display_page(spark: SparkSession, base_dir: str) -> DataFrame:
     """The dashboard page with display labels and a parsed publication time."""
     return reports.display_table(latest_trending_videos(spark, base_dir))
+
+
+# Reference SQL (DuckDB) of the jobs above, over the tables registered as views.
+LATEST_TRENDING_VIDEOS_SQL = f"""
+SELECT video_id, title, channel_title, published_at, views, likes, comments
+FROM trend_observations ORDER BY {RECENCY_ORDER} LIMIT 20
+"""
+
+DASHBOARD_VIEWS_LIKES_SERIES_SQL = f"""
+WITH page AS ({LATEST_TRENDING_VIDEOS_SQL})
+SELECT title, 'views' AS metric, views AS value FROM page
+UNION ALL
+SELECT title, 'likes' AS metric, likes AS value FROM page
+"""
+
+DASHBOARD_HAS_DATA_SQL = "SELECT count(*) > 0 AS has_data FROM trend_observations"
+
+RECENCY_SORT_SQL = f"""
+SELECT row_number() OVER (ORDER BY {RECENCY_ORDER}) AS position,
+       video_id, title, channel_title, published_at, views, likes, comments
+FROM trend_observations
+"""
+
+PUBLISHED_TIMESTAMP_SQL = f"""
+SELECT video_id, title, channel_title, published_at, views, likes, comments,
+       {iso_instant('published_at')} AS published_ts
+FROM trend_observations
+"""
+
+CHART_SERIES_ALL_SQL = """
+SELECT title, 'views' AS metric, views AS value FROM trend_observations
+UNION ALL
+SELECT title, 'likes' AS metric, likes AS value FROM trend_observations
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendfeed.operators import approx, observations as obs
+from trendfeed.plans.sql_fragments import iso_instant
 from trendfeed.plans.tables import observations
 from trendfeed.session import new_run_dir
 
@@ -50,3 +51,86 @@ def approx_view_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_top_channels(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.top_channels(observations(spark, base_dir))
+
+
+# Reference SQL (DuckDB) of the jobs above, over the tables registered as views.
+VIDEO_PEAK_STATS_SQL = """
+SELECT video_id, count(*) AS observations, max(views) AS peak_views, max(likes) AS peak_likes,
+       max(comments) AS peak_comments, count(DISTINCT title) AS titles
+FROM trend_observations WHERE video_id IS NOT NULL GROUP BY video_id
+"""
+
+CHANNEL_LEADERBOARD_SQL = """
+WITH per_video AS (
+  SELECT channel_title, video_id, max(views) AS peak, count(*) AS n
+  FROM trend_observations WHERE channel_title IS NOT NULL AND video_id IS NOT NULL
+  GROUP BY channel_title, video_id
+), per_channel AS (
+  SELECT channel_title, count(*) AS videos, CAST(coalesce(sum(peak), 0) AS BIGINT) AS total_peak_views,
+         CAST(sum(n) AS BIGINT) AS observations
+  FROM per_video GROUP BY channel_title
+)
+SELECT channel_title, videos, total_peak_views, observations,
+       rank() OVER (ORDER BY total_peak_views DESC) AS rank
+FROM per_channel
+"""
+
+TOP_VIDEOS_BY_VIEWS_SQL = """
+WITH peaks AS (
+  SELECT video_id, views AS peak_views, title, channel_title,
+         row_number() OVER (PARTITION BY video_id
+                            ORDER BY views DESC, title DESC NULLS LAST, channel_title DESC NULLS LAST) AS k
+  FROM trend_observations WHERE video_id IS NOT NULL AND views IS NOT NULL
+)
+SELECT CAST(row_number() OVER (ORDER BY peak_views DESC, video_id ASC) AS INTEGER) AS rank,
+       video_id, peak_views, title, channel_title
+FROM peaks WHERE k = 1 ORDER BY peak_views DESC, video_id ASC LIMIT 20
+"""
+
+ENGAGEMENT_RATIO_SQL = """
+WITH peaks AS (
+  SELECT video_id, views, likes, comments,
+         row_number() OVER (PARTITION BY video_id
+                            ORDER BY views DESC, likes DESC NULLS LAST, comments DESC NULLS LAST) AS k
+  FROM trend_observations WHERE video_id IS NOT NULL AND views > 0
+)
+SELECT video_id, views AS peak_views, likes / views AS like_ratio, comments / views AS comment_ratio
+FROM peaks WHERE k = 1
+"""
+
+TITLE_CHANGES_SQL = """
+SELECT video_id, count(DISTINCT title) AS variants, list_sort(list(DISTINCT title)) AS titles
+FROM trend_observations WHERE video_id IS NOT NULL AND title IS NOT NULL
+GROUP BY video_id HAVING count(DISTINCT title) >= 2
+"""
+
+OBSERVATIONS_BY_PUBLISH_DAY_SQL = f"""
+SELECT CAST({iso_instant('published_at')} AS DATE) AS day, count(*) AS rows,
+       count(DISTINCT video_id) AS videos, max(views) AS peak_views
+FROM trend_observations GROUP BY 1
+"""
+
+PUBLISHED_FORMAT_AUDIT_SQL = r"""
+SELECT CASE
+         WHEN published_at IS NULL THEN 'null'
+         WHEN regexp_full_match(published_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z') THEN 'utc'
+         WHEN regexp_full_match(published_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d+Z') THEN 'utc_fraction'
+         WHEN regexp_full_match(published_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?[+-]\d{2}:\d{2}') THEN 'offset'
+         WHEN regexp_full_match(published_at, '\d{4}-\d{2}-\d{2}') THEN 'date_only'
+         ELSE 'other' END AS form,
+       count(*) AS rows, count(DISTINCT video_id) AS videos
+FROM trend_observations GROUP BY 1
+"""
+
+DEDUPE_OBSERVATIONS_SQL = """
+SELECT video_id, title, channel_title, published_at, views, likes, comments, count(*) AS copies
+FROM trend_observations GROUP BY ALL
+"""
+
+APPROX_TOP_CHANNELS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, channel_title ASC) AS INTEGER) AS rank,
+       channel_title, n AS rows_estimate
+FROM (SELECT channel_title, count(*) AS n FROM trend_observations
+      WHERE channel_title IS NOT NULL GROUP BY channel_title)
+ORDER BY n DESC, channel_title ASC LIMIT 10
+"""

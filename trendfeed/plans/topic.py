@@ -7,6 +7,14 @@ from pyspark.sql import functions as F
 
 from trendfeed.functions import iso_instant, utc_date
 from trendfeed.operators import approx, ingest, topic_audit
+from trendfeed.plans.sql_fragments import (
+    OBSERVATION_LIST,
+    PARSED_MESSAGES,
+    is_object,
+    iso_instant as iso_instant_sql,
+    lenient_long,
+    utf8_text,
+)
 from trendfeed.plans.tables import OBSERVATIONS, messages, observations
 from trendfeed.session import new_run_dir
 from trendfeed.sources.store import append_table, read_table
@@ -104,3 +112,156 @@ def latest_observation_per_video(spark: SparkSession, base_dir: str) -> DataFram
 
 def approx_distinct_videos_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.distinct_videos_per_day(messages(spark, base_dir))
+
+
+# Reference SQL (DuckDB) of the jobs above, over the tables registered as views.
+MESSAGE_DECODE_SQL = f"""
+SELECT "partition", "offset", {utf8_text('value')} AS json_str FROM trend_messages
+"""
+
+JSON_PARSE_SQL = f"""
+WITH {PARSED_MESSAGES}
+SELECT "partition", "offset", video_id AS id, title, channel_title, published_at,
+       view_count, like_count, comment_count
+FROM parsed_messages
+"""
+
+COUNTER_CAST_SQL = f"""
+WITH {PARSED_MESSAGES}
+SELECT "partition", "offset", views, likes, comments FROM flat_messages
+"""
+
+FLATTEN_ITEMS_SQL = f"""
+WITH {PARSED_MESSAGES}
+SELECT {OBSERVATION_LIST} FROM flat_messages
+"""
+
+BATCH_INGEST_TOPIC_DUMP_SQL = f"""
+WITH {PARSED_MESSAGES}
+SELECT "partition", "offset", {OBSERVATION_LIST} FROM flat_messages
+"""
+
+TABLE_APPEND_SQL = f"""
+WITH {PARSED_MESSAGES}
+SELECT {OBSERVATION_LIST} FROM trend_observations
+UNION ALL
+SELECT {OBSERVATION_LIST} FROM flat_messages
+"""
+
+TABLE_SCAN_SQL = f"SELECT {OBSERVATION_LIST} FROM trend_observations"
+
+PARTITIONED_OBSERVATION_EXPORT_SQL = f"""
+WITH {PARSED_MESSAGES}
+SELECT {OBSERVATION_LIST}, CAST({iso_instant_sql('published_at')} AS DATE) AS publish_day FROM flat_messages
+"""
+
+REDELIVERED_MESSAGES_SQL = """
+WITH positions AS (
+  SELECT value, "partition", "offset", min("timestamp") AS ts
+  FROM trend_messages WHERE value IS NOT NULL GROUP BY ALL
+)
+SELECT value, count(*) AS positions, timezone('UTC', min(ts)) AS first_timestamp,
+       max("offset") - min("offset") AS last_offset_gap
+FROM positions GROUP BY value HAVING count(*) >= 2
+"""
+
+OFFSET_GAPS_SQL = """
+WITH present AS (SELECT DISTINCT "partition", "offset" FROM trend_messages),
+nexts AS (
+  SELECT "partition", "offset", lead("offset") OVER (PARTITION BY "partition" ORDER BY "offset") AS next_offset
+  FROM present
+)
+SELECT "partition", "offset" + 1 AS gap_start, next_offset - 1 AS gap_end, next_offset - "offset" - 1 AS missing
+FROM nexts WHERE next_offset > "offset" + 1
+"""
+
+LATE_MESSAGES_SQL = """
+WITH positions AS (
+  SELECT "partition", "offset", min("timestamp") AS ts FROM trend_messages GROUP BY ALL
+),
+highs AS (
+  SELECT *, max(ts) OVER (PARTITION BY "partition" ORDER BY "offset"
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high
+  FROM positions
+)
+SELECT "partition", "offset", timezone('UTC', ts) AS "timestamp",
+       CAST(epoch_us(high) - epoch_us(ts) AS BIGINT) // CAST(1000000 AS BIGINT) AS lateness_seconds
+FROM highs WHERE epoch_us(high) - epoch_us(ts) > CAST(3600000000 AS BIGINT)
+"""
+
+COUNTER_QUALITY_AUDIT_SQL = f"""
+WITH {PARSED_MESSAGES},
+counters AS (
+  SELECT 'viewCount' AS counter, readable, view_count AS t FROM flat_messages
+  UNION ALL SELECT 'likeCount', readable, like_count FROM flat_messages
+  UNION ALL SELECT 'commentCount', readable, comment_count FROM flat_messages
+)
+SELECT counter,
+       CASE WHEN NOT readable THEN 'unreadable' WHEN t IS NULL THEN 'missing'
+            WHEN {lenient_long('t')} IS NOT NULL THEN 'valid' ELSE 'invalid' END AS class,
+       count(*) AS messages
+FROM counters GROUP BY 1, 2
+"""
+
+UNKNOWN_FIELD_CENSUS_SQL = f"""
+WITH texts AS (
+  SELECT row_number() OVER () AS msg, json_str FROM (SELECT {utf8_text('value')} AS json_str FROM trend_messages)
+  WHERE {is_object('json_str')}
+),
+top AS (SELECT msg, json_str, unnest(json_keys(json_str)) AS k FROM texts),
+paths AS (
+  SELECT msg, k AS path FROM top
+  UNION
+  SELECT msg, k || '.' || unnest(json_keys(json_str, '$."' || replace(k, '"', '\\"') || '"')) AS path
+  FROM top WHERE json_type(json_str, '$."' || replace(k, '"', '\\"') || '"') = 'OBJECT'
+)
+SELECT path, count(*) AS messages,
+       path IN ('id', 'snippet', 'statistics', 'snippet.title', 'snippet.channelTitle', 'snippet.publishedAt',
+                'statistics.viewCount', 'statistics.likeCount', 'statistics.commentCount') AS declared
+FROM (SELECT DISTINCT msg, path FROM paths) GROUP BY path
+"""
+
+VIEW_GROWTH_RATE_SQL = f"""
+WITH {PARSED_MESSAGES},
+rows AS (SELECT video_id, "timestamp" AS ts, views FROM flat_messages WHERE video_id IS NOT NULL AND views IS NOT NULL),
+per_video AS (
+  SELECT video_id, min(ts) AS first_seen, max(ts) AS last_seen FROM rows GROUP BY video_id
+),
+ends AS (
+  SELECT p.video_id, p.first_seen, p.last_seen,
+         (SELECT min(views) FROM rows r WHERE r.video_id = p.video_id AND r.ts = p.first_seen) AS first_views,
+         (SELECT max(views) FROM rows r WHERE r.video_id = p.video_id AND r.ts = p.last_seen) AS last_views
+  FROM per_video p
+)
+SELECT video_id, timezone('UTC', first_seen) AS first_seen, timezone('UTC', last_seen) AS last_seen,
+       first_views, last_views,
+       CASE WHEN last_seen <> first_seen
+            THEN (last_views - first_views) / ((epoch_us(last_seen) - epoch_us(first_seen)) / 3600000000.0) END
+         AS views_per_hour
+FROM ends
+"""
+
+_LATEST_ROWS = f"""
+WITH {PARSED_MESSAGES},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY "timestamp" DESC, views DESC NULLS LAST,
+             likes DESC NULLS LAST, comments DESC NULLS LAST, title DESC NULLS LAST,
+             channel_title DESC NULLS LAST, published_at DESC NULLS LAST) AS k,
+         count(*) OVER (PARTITION BY video_id) AS messages,
+         min("timestamp") OVER (PARTITION BY video_id) AS first_ts
+  FROM flat_messages WHERE video_id IS NOT NULL
+)"""
+
+LATEST_OBSERVATION_PER_VIDEO_SQL = f"""
+{_LATEST_ROWS}
+SELECT video_id, timezone('UTC', "timestamp") AS last_seen, title, channel_title, published_at,
+       views, likes, comments, messages
+FROM ranked WHERE k = 1
+"""
+
+VIDEO_SNAPSHOT_UPSERT_SQL = f"""
+{_LATEST_ROWS}
+SELECT video_id, timezone('UTC', first_ts) AS first_seen, timezone('UTC', "timestamp") AS last_seen,
+       title, channel_title, published_at, views, likes, comments, messages
+FROM ranked WHERE k = 1
+"""

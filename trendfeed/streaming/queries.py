@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendfeed.plans.sql_fragments import OBSERVATION_LIST, PARSED_MESSAGES, RECENCY_ORDER, is_object, utf8_text
 from trendfeed.plans.tables import CHART_POLLS, MESSAGES
 from trendfeed.session import new_run_dir
 from trendfeed.sources.store import read_table
@@ -114,3 +115,50 @@ def stream_publish_saved_responses(spark: SparkSession, base_dir: str) -> DataFr
     _run(jobs.start_publish_responses(polls, f"{run}/checkpoint", folder=f"{run}/topic", trigger=RUN_TO_END))
     published = spark.read.parquet(f"{run}/topic")
     return published.select("poll_id", "pos", F.col("value").cast("string").alias("value"))
+
+
+# Reference SQL (DuckDB) of the jobs above, over the tables registered as views.
+TOPIC_READ_SQL = """
+SELECT key, value, topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", "timestampType"
+FROM trend_messages
+"""
+
+STREAM_INGEST_OBSERVATIONS_SQL = f"""
+WITH {PARSED_MESSAGES}
+SELECT {OBSERVATION_LIST} FROM flat_messages
+"""
+
+REPLAY_SAFE_BATCH_SINK_SQL = STREAM_INGEST_OBSERVATIONS_SQL
+
+STREAM_DEDUP_WATERMARK_SQL = f"""
+WITH {PARSED_MESSAGES}
+SELECT timezone('UTC', "timestamp") AS "timestamp", {OBSERVATION_LIST}
+FROM (SELECT DISTINCT value, "timestamp", {OBSERVATION_LIST} FROM flat_messages WHERE value IS NOT NULL)
+"""
+
+HOURLY_MESSAGE_COUNTS_SQL = f"""
+WITH {PARSED_MESSAGES},
+w AS (SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', "timestamp")) AS window_start, video_id FROM flat_messages)
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS messages,
+       count(DISTINCT video_id) AS videos
+FROM w GROUP BY window_start
+"""
+
+STREAM_WINDOWED_VIEWS_SQL = f"""
+WITH {PARSED_MESSAGES}
+SELECT time_bucket(INTERVAL 1 HOUR, timezone('UTC', "timestamp")) AS window_start, video_id,
+       count(*) AS messages, max(views) AS max_views
+FROM flat_messages WHERE video_id IS NOT NULL GROUP BY 1, 2
+"""
+
+INCREMENTAL_LATEST_TOPK_SQL = f"""
+WITH {PARSED_MESSAGES}
+SELECT {OBSERVATION_LIST} FROM flat_messages ORDER BY {RECENCY_ORDER} LIMIT 20
+"""
+
+QUARANTINE_MALFORMED_MESSAGES_SQL = f"""
+WITH texts AS (SELECT "partition", "offset", value, {utf8_text('value')} AS raw_text FROM trend_messages)
+SELECT "partition", "offset", raw_text FROM texts
+WHERE value IS NULL OR try(decode(value)) IS NULL OR NOT {is_object('raw_text')}
+   OR NOT list_contains(json_keys(raw_text), 'id')
+"""
