@@ -22,9 +22,20 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
     return messages.select(*(keep or []), message_text(F.col("value")).alias("json_str"))
 
 
+def evaluate_once(df: DataFrame, expression: Column, name: str, keep: list[str] | None = None) -> DataFrame:
+    """``keep`` columns plus ``expression`` as column ``name``, computed once per row.
+
+    Catalyst pushes a filter on a projected column below the projection by copying
+    the column's expression into the filter, so a filter on two parsed fields would
+    parse the JSON three times. A one-element ``explode`` is a generator, which
+    filters on its output cannot pass, so the expensive expression runs once.
+    """
+    return df.select(*(keep or []), F.explode(F.array(expression)).alias(name))
+
+
 def with_item(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``keep`` columns plus the parsed item struct in column ``_item``."""
-    return messages.select(*(keep or []), parse_item(message_text(F.col("value"))).alias(ITEM))
+    return evaluate_once(messages, parse_item(message_text(F.col("value"))), ITEM, keep)
 
 
 def item_leaves(item: str = ITEM) -> list[Column]:
@@ -84,4 +95,4 @@ def ingest_item_text(items: DataFrame, text: str = "item", keep: list[str] | Non
     """Observation columns of items held as JSON text (for example unnested from saved
     chart responses) rather than as message bytes."""
     keep = keep or []
-    return items.select(*keep, parse_item(F.col(text)).alias(ITEM)).select(*keep, *observation_columns())
+    return evaluate_once(items, parse_item(F.col(text)), ITEM, keep).select(*keep, *observation_columns())

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendfeed.functions import parse_item, parse_response, response_items
+from trendfeed.operators.ingest import evaluate_once
 
 # The chart the poller requests: the most-popular chart of India, ten items per page.
 DEFAULT_CHART = "mostPopular"
@@ -78,7 +79,7 @@ def parsed_chart_items(polls: DataFrame, chart: str = DEFAULT_CHART, keep: list[
     ``pos``, ``video_id``, ``channel_title`` and ``published_at`` (as text)."""
     keep = keep or ["poll_id", "region_code", "polled_at"]
     items = explode_items(chart_polls(polls, chart), keep)
-    parsed = items.select(*keep, "pos", parse_item(F.col("item")).alias("_item"))
+    parsed = evaluate_once(items, parse_item(F.col("item")), "_item", [*keep, "pos"])
     return parsed.select(
         *keep,
         "pos",
