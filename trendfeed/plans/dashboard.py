@@ -79,3 +79,9 @@ SELECT title, 'views' AS metric, views AS value FROM trend_observations
 UNION ALL
 SELECT title, 'likes' AS metric, likes AS value FROM trend_observations
 """
+
+DISPLAY_PAGE_SQL = f"""
+SELECT video_id AS "Video ID", title AS "Title", channel_title AS "Channel",
+       {iso_instant('published_at')} AS "Published At", views AS "Views", likes AS "Likes", comments AS "Comments"
+FROM ({LATEST_TRENDING_VIDEOS_SQL})
+"""
