@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from tests.conftest import data_dir
+from trendfeed.operators import ingest
 from trendfeed.plans import dashboard, responses, topic
+from trendfeed.sources.tables import read_messages, table_path
 
 
 def _plan(df) -> str:
@@ -11,7 +13,8 @@ def _plan(df) -> str:
 
 
 def test_ingest_has_no_shuffle_and_no_python(spark):
-    plan = _plan(topic.flatten_items(spark, data_dir("sf0.001")))
+    messages = read_messages(spark, table_path(data_dir("sf0.001"), "trend_messages"))
+    plan = _plan(ingest.ingest_messages(messages))
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
@@ -21,6 +24,11 @@ def test_dashboard_page_is_take_ordered(spark):
     assert "TakeOrderedAndProject" in plan
 
 
+def test_small_scans_are_spread_over_all_cores(spark):
+    parsed = topic.flatten_items(spark, data_dir("sf0.001"))
+    assert parsed.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_chart_selection_pushes_filters_to_scan(spark):
     plan = _plan(responses.chart_selection(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(chart), IsNotNull(region_code), EqualTo(chart,mostPopular)" in plan

@@ -40,16 +40,25 @@ def _items_with_ids(polls: DataFrame, chart: str) -> DataFrame:
     return items.where(F.col("video_id").isNotNull())
 
 
+def sequenced_items(polls: DataFrame, chart: str = DEFAULT_CHART) -> DataFrame:
+    """Items with an id, each with its poll's ``seq`` in the region's order.
+
+    Columns: poll_id, region_code, polled_at, seq, pos, video_id. The rows are
+    checkpointed to the session's checkpoint folder: the jobs below read them several
+    times (a self-join on the previous poll, a numbering), and the bodies behind them
+    are the expensive part, so they are parsed once and lineage stops here.
+    """
+    order = ordered_polls(polls, chart).select("poll_id", "seq")
+    items = _items_with_ids(polls, chart).select("poll_id", "region_code", "polled_at", "pos", "video_id")
+    return items.join(order, "poll_id").checkpoint(eager=True)
+
+
 def position_changes(polls: DataFrame, chart: str = DEFAULT_CHART) -> DataFrame:
     """Each video's position in each poll and its change since the region's previous
     successful poll (positive: it climbed). A video listed twice counts at its smallest
     position."""
-    order = ordered_polls(polls, chart).select("poll_id", "seq")
-    items = _items_with_ids(polls, chart)
-    current = (
-        items.groupBy("poll_id", "region_code", "video_id")
-        .agg(F.min("pos").alias("pos"))
-        .join(order, "poll_id")
+    current = sequenced_items(polls, chart).groupBy("poll_id", "region_code", "seq", "video_id").agg(
+        F.min("pos").alias("pos")
     )
     previous = current.select(
         "region_code", (F.col("seq") + 1).alias("seq"), "video_id", F.col("pos").alias("prev_pos")
@@ -68,8 +77,7 @@ def position_changes(polls: DataFrame, chart: str = DEFAULT_CHART) -> DataFrame:
 def new_entries(polls: DataFrame, chart: str = DEFAULT_CHART) -> DataFrame:
     """Items whose video was not on the region's previous successful poll. Every item
     of a region's first poll is new, and so is every item after a poll with none."""
-    order = ordered_polls(polls, chart).select("poll_id", "seq")
-    items = _items_with_ids(polls, chart).join(order, "poll_id")
+    items = sequenced_items(polls, chart)
     previous = items.select("region_code", (F.col("seq") + 1).alias("seq"), "video_id").distinct()
     fresh = items.join(previous, ["region_code", "seq", "video_id"], "left_anti")
     return fresh.select("poll_id", "region_code", "polled_at", F.col("pos").cast("int").alias("pos"), "video_id")
@@ -82,13 +90,7 @@ def streaks(polls: DataFrame, chart: str = DEFAULT_CHART) -> DataFrame:
     ``seq - rank`` is constant along a run. The numbering is bucketed by blocks of
     ``seq`` so a video present in every poll is still split over many tasks.
     """
-    order = ordered_polls(polls, chart)
-    present = (
-        _items_with_ids(polls, chart)
-        .select("poll_id", "video_id")
-        .distinct()
-        .join(order, "poll_id")
-    )
+    present = sequenced_items(polls, chart).select("poll_id", "region_code", "polled_at", "seq", "video_id").distinct()
     ranked = number_within(
         present,
         ["region_code", "video_id"],

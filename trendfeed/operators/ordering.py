@@ -36,16 +36,22 @@ def number_within(
 
     ``bucket`` must not decrease along ``order`` within a group (an hour of the order's
     time, or an order number divided by a constant). Rows are numbered inside their
-    (group, bucket) and shifted by the row counts of the group's earlier buckets.
+    (group, bucket) and shifted by the row counts of the group's earlier buckets. The
+    counts come from the same windowed pass as the numbers, so the input is computed
+    and shuffled once and the summary branch reuses that shuffle.
     """
-    tagged = df.withColumn("_bucket", bucket)
-    counts = tagged.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_rows"))
+    inside = Window.partitionBy(*group, "_bucket").orderBy(*order)
+    whole_bucket = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = (
+        df.withColumn("_bucket", bucket)
+        .withColumn("_inside", F.row_number().over(inside))
+        .withColumn("_rows", F.count(F.lit(1)).over(whole_bucket))
+    )
+    counts = numbered.where(F.col("_inside") == 1).select(*group, "_bucket", "_rows")
     earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group, "_bucket", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
-    inside = Window.partitionBy(*group, "_bucket").orderBy(*order)
-    numbered = tagged.withColumn("_inside", F.row_number().over(inside))
     joined = _null_safe_join(numbered, offsets, [*group, "_bucket"])
-    return joined.withColumn(name, F.col("_before") + F.col("_inside")).drop("_bucket", "_before", "_inside")
+    return joined.withColumn(name, F.col("_before") + F.col("_inside")).drop("_bucket", "_before", "_inside", "_rows")
 
 
 def max_before(
@@ -57,14 +63,22 @@ def max_before(
     name: str,
 ) -> DataFrame:
     """Add the greatest ``value`` among rows of the same group strictly earlier in
-    ``order`` (NULL for the first row). ``bucket`` must not decrease along ``order``."""
-    tagged = df.withColumn("_bucket", bucket)
-    inside = Window.partitionBy(*group, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    tagged = tagged.withColumn("_inside_max", F.max(value).over(inside))
-    per_bucket = tagged.groupBy(*group, "_bucket").agg(F.max(value).alias("_bucket_max"))
+    ``order`` (NULL for the first row). ``bucket`` must not decrease along ``order``.
+    One windowed pass gives both the running maximum inside the bucket and the
+    bucket's maximum; earlier buckets are carried through a per-bucket summary."""
+    inside = Window.partitionBy(*group, "_bucket").orderBy(order)
+    tagged = (
+        df.withColumn("_bucket", bucket)
+        .withColumn("_inside_max", F.max(value).over(inside.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_first", F.row_number().over(inside))
+        .withColumn(
+            "_bucket_max", F.max(value).over(inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        )
+    )
+    per_bucket = tagged.where(F.col("_first") == 1).select(*group, "_bucket", "_bucket_max")
     earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(*group, "_bucket", F.max("_bucket_max").over(earlier).alias("_earlier_max"))
-    joined = _null_safe_join(tagged, carried, [*group, "_bucket"])
+    joined = _null_safe_join(tagged.drop("_bucket_max", "_first"), carried, [*group, "_bucket"])
     return joined.withColumn(name, F.greatest("_inside_max", "_earlier_max")).drop(
         "_bucket", "_inside_max", "_earlier_max"
     )
