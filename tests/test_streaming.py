@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tests.reference import bag
 from trendfeed.operators import ingest, reports
 from trendfeed.schemas import MESSAGE_SCHEMA, OBSERVATION_COLUMNS
 from trendfeed.sources.topic import read_topic
@@ -40,8 +41,8 @@ def _files(spark, scratch):
     return topic, batches
 
 
-def _stage(spark, topic, batches, upto):
-    for k in range(upto):
+def _stage(spark, topic, batches, upto, start=0):
+    for k in range(start, upto):
         _write_file(spark, topic, f"part{k}", batches[k])
 
 
@@ -55,7 +56,7 @@ def _run(query):
 
 
 def _bag(df, columns=OBSERVATION_COLUMNS):
-    return sorted(tuple(r) for r in df.select(*columns).collect())
+    return bag(df.select(*columns).collect())
 
 
 def test_stream_equals_batch_and_restart_adds_only_new(spark, scratch):
@@ -63,7 +64,7 @@ def test_stream_equals_batch_and_restart_adds_only_new(spark, scratch):
     table, checkpoint = os.path.join(scratch, "table"), os.path.join(scratch, "ck")
     _stage(spark, topic, batches, 2)
     assert _run(jobs.start_ingest(_stream(spark, topic), append_sink("parquet", table), checkpoint, RUN)) is None
-    _stage(spark, topic, batches, 3)
+    _stage(spark, topic, batches, 3, start=2)
     assert _run(jobs.start_ingest(_stream(spark, topic), append_sink("parquet", table), checkpoint, RUN)) is None
     batch = ingest.ingest_messages(spark.read.parquet(os.path.join(topic, "*")))
     assert _bag(spark.read.parquet(table)) == _bag(batch)

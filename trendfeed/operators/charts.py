@@ -21,6 +21,7 @@ from trendfeed.operators.responses import (
     parsed_chart_items,
     succeeded,
 )
+from trendfeed.session import reliable_checkpoint
 
 # Presence rows of one video are numbered in blocks of this many polls.
 _SEQ_BLOCK = 4096
@@ -50,7 +51,7 @@ def sequenced_items(polls: DataFrame, chart: str = DEFAULT_CHART) -> DataFrame:
     """
     order = ordered_polls(polls, chart).select("poll_id", "seq")
     items = _items_with_ids(polls, chart).select("poll_id", "region_code", "polled_at", "pos", "video_id")
-    return items.join(order, "poll_id").checkpoint(eager=True)
+    return reliable_checkpoint(items.join(order, "poll_id"))
 
 
 def position_changes(polls: DataFrame, chart: str = DEFAULT_CHART) -> DataFrame:
@@ -148,20 +149,26 @@ def time_to_chart(polls: DataFrame, chart: str = DEFAULT_CHART) -> DataFrame:
 
 def channel_share(polls: DataFrame, chart: str = DEFAULT_CHART) -> DataFrame:
     """Each channel's share of a region's chart slots. Items without a channel title
-    count toward the region total but form no row."""
+    count toward the region total but form no row.
+
+    Items are aggregated once per (region, channel), the no-channel group included;
+    the region totals are summed from those few rows, so bodies are parsed once.
+    """
     items = parsed_chart_items(polls, chart, keep=["poll_id", "region_code"])
-    totals = items.groupBy("region_code").agg(F.count(F.lit(1)).alias("_total"))
-    per_channel = (
-        items.where(F.col("channel_title").isNotNull())
-        .groupBy("region_code", "channel_title")
-        .agg(F.count(F.lit(1)).alias("slots"), F.countDistinct("video_id").alias("videos"))
-    )
-    return per_channel.join(totals, "region_code").select(
-        "region_code",
-        "channel_title",
-        "slots",
-        (F.col("slots") / F.col("_total")).alias("share"),
-        "videos",
+    per_channel = items.groupBy("region_code", "channel_title").agg(
+        F.count(F.lit(1)).alias("slots"), F.countDistinct("video_id").alias("videos")
+    )
+    totals = per_channel.groupBy("region_code").agg(F.sum("slots").alias("_total"))
+    return (
+        per_channel.where(F.col("channel_title").isNotNull())
+        .join(totals, "region_code")
+        .select(
+            "region_code",
+            "channel_title",
+            "slots",
+            (F.col("slots") / F.col("_total")).alias("share"),
+            "videos",
+        )
     )
 
 

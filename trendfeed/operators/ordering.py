@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendfeed.session import reliable_checkpoint
+
 _ROW_BITS = 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
 
@@ -103,7 +105,7 @@ def global_positions(
     rows (a global running sum).
     """
     sorted_rows = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
-    sorted_rows = sorted_rows.checkpoint(eager=True)
+    sorted_rows = reliable_checkpoint(sorted_rows)
     part = F.shiftright("_rid", _ROW_BITS)
     aggregates = [F.count(F.lit(1)).alias("_rows")]
     if weight:

@@ -45,8 +45,13 @@ def latest(observations: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
 
 
 def by_recency(observations: DataFrame) -> DataFrame:
-    """Every observation with its 1-based ``position`` in dashboard order."""
-    ranked = global_positions(observations.select(*OBSERVATION_COLUMNS), recency_order(), "position")
+    """Every observation with its 1-based ``position`` in dashboard order.
+
+    A row id taken at the scan is the last tie-breaker, so even a large group of
+    identical copies has distinct sort keys and range partitioning can split it.
+    """
+    rows = observations.select(*OBSERVATION_COLUMNS).withColumn("_row", F.monotonically_increasing_id())
+    ranked = global_positions(rows, [*recency_order(), F.col("_row")], "position")
     return ranked.select("position", *OBSERVATION_COLUMNS)
 
 

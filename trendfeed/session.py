@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every trendfeed job relies on: UTC display, adaptive execution for runtime
 # re-planning (partition coalescing, skew-join splitting, runtime broadcast) and no UI.
@@ -65,3 +65,13 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, not yet existing folder under the work root for one run of a job."""
     return f"{work_root(spark)}/runs/{job}/{uuid.uuid4().hex}"
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Later reads come from the written files, so a lost executor costs a re-read, not a
+    recomputation, and values such as row ids stay fixed.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
