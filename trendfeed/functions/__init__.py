@@ -10,6 +10,7 @@ from trendfeed.functions.jsonfn import (
     item_to_json,
     parse_item,
     parse_response,
+    response_item_structs,
     response_items,
     response_items_field,
     top_level_values,
@@ -33,6 +34,7 @@ __all__ = [
     "parse_item",
     "parse_response",
     "published_form",
+    "response_item_structs",
     "response_items",
     "response_items_field",
     "top_level_values",

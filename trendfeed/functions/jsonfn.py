@@ -71,6 +71,25 @@ def response_items(body: Column) -> Column:
     return response_items_field(body)
 
 
+_NESTED_RESPONSE_SCHEMA = StructType(
+    [StructField("items", ArrayType(ITEM_SCHEMA)), StructField(_CORRUPT, StringType())]
+)
+
+
+def response_item_structs(body: Column) -> Column:
+    """The ``items`` of a response body, each element parsed against the item schema.
+
+    A clean body is parsed in one pass straight into structs. A body flagged by the
+    parser (a syntax error, or an element or leaf of an unexpected type, which would
+    null the whole array) takes the element-by-element path instead, so every element
+    gets the same permissive treatment as a single item: a JSON null element stays
+    NULL, and a non-object element gives a NULL struct.
+    """
+    nested = F.from_json(body, _NESTED_RESPONSE_SCHEMA, _PERMISSIVE)
+    per_element = F.transform(response_items(body), parse_item)
+    return F.when(nested[_CORRUPT].isNull(), nested["items"]).otherwise(per_element)
+
+
 def item_to_json(item: Column) -> Column:
     """UTF-8 bytes of an item's JSON text; the text already holds every field."""
     return F.encode(item, "UTF-8")

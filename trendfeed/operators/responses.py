@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendfeed.functions import parse_item, parse_response, response_items
-from trendfeed.operators.ingest import evaluate_once
+from trendfeed.functions import parse_response, response_item_structs, response_items
+from trendfeed.operators.ingest import observation_columns
 
 # The chart the poller requests: the most-popular chart of India, ten items per page.
 DEFAULT_CHART = "mostPopular"
@@ -62,6 +62,23 @@ def select_chart(
     return items.select(*keep, "pos", F.get_json_object("item", "$.id").alias("video_id"), "item")
 
 
+def selected_observations(
+    polls: DataFrame,
+    chart: str = DEFAULT_CHART,
+    region: str = DEFAULT_REGION,
+    max_results: int = DEFAULT_MAX_RESULTS,
+) -> DataFrame:
+    """Observation columns of the configured chart's items, with poll and position.
+
+    Items are parsed straight from the body (see ``response_item_structs``), not
+    re-encoded to text and parsed again.
+    """
+    items = chart_polls(polls, chart, region).select(
+        "poll_id", F.posexplode(response_item_structs(F.col("body"))).alias("pos", "_item")
+    )
+    return items.where(F.col("pos") < max_results).select("poll_id", "pos", *observation_columns("_item"))
+
+
 def item_title(item: Column) -> Column:
     """An item's ``snippet.title`` unchanged, or '' when the title or snippet is
     missing, null or not an object; a number or boolean title gives its JSON text."""
@@ -78,8 +95,9 @@ def parsed_chart_items(polls: DataFrame, chart: str = DEFAULT_CHART, keep: list[
     """Items of successful polls of ``chart`` in every region, parsed: ``keep`` columns,
     ``pos``, ``video_id``, ``channel_title`` and ``published_at`` (as text)."""
     keep = keep or ["poll_id", "region_code", "polled_at"]
-    items = explode_items(chart_polls(polls, chart), keep)
-    parsed = evaluate_once(items, parse_item(F.col("item")), "_item", [*keep, "pos"])
+    parsed = chart_polls(polls, chart).select(
+        *keep, F.posexplode(response_item_structs(F.col("body"))).alias("pos", "_item")
+    )
     return parsed.select(
         *keep,
         "pos",
