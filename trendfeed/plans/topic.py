@@ -106,6 +106,11 @@ def view_growth_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return topic_audit.view_growth(messages(spark, base_dir))
 
 
+def fastest_rising_videos(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 videos gaining views fastest on the topic."""
+    return topic_audit.fastest_rising(messages(spark, base_dir))
+
+
 def latest_observation_per_video(spark: SparkSession, base_dir: str) -> DataFrame:
     return topic_audit.latest_per_video(messages(spark, base_dir)).drop("first_seen")
 
@@ -241,6 +246,13 @@ SELECT video_id, timezone('UTC', first_seen) AS first_seen, timezone('UTC', last
 FROM ends
 """
 
+FASTEST_RISING_VIDEOS_SQL = f"""
+WITH growth AS ({VIEW_GROWTH_RATE_SQL})
+SELECT CAST(row_number() OVER (ORDER BY views_per_hour DESC, video_id ASC) AS INTEGER) AS rank, *
+FROM growth WHERE views_per_hour IS NOT NULL
+ORDER BY views_per_hour DESC, video_id ASC LIMIT 20
+"""
+
 _LATEST_ROWS = f"""
 WITH {PARSED_MESSAGES},
 ranked AS (
