@@ -141,6 +141,16 @@ def test_snapshot_and_topk_do_not_depend_on_batch_split(spark, scratch):
     assert [r.published_at for r in got].count(None) == [r.published_at for r in want].count(None)
 
 
+def test_snapshot_compaction_keeps_the_result(spark, scratch):
+    topic, batches = _files(spark, scratch)
+    _stage(spark, topic, batches, 3)
+    plain, compacted = os.path.join(scratch, "plain"), os.path.join(scratch, "compacted")
+    assert _run(jobs.start_snapshot_upsert(_stream(spark, topic), plain, os.path.join(scratch, "ck1"), RUN, 0)) is None
+    assert _run(jobs.start_snapshot_upsert(_stream(spark, topic), compacted, os.path.join(scratch, "ck2"), RUN, 2)) is None
+    assert os.path.isdir(os.path.join(compacted, "_base", "base_id=1"))
+    assert bag(jobs.read_snapshot(spark, plain).collect()) == bag(jobs.read_snapshot(spark, compacted).collect())
+
+
 def test_windowed_views_and_dedup(spark, scratch):
     topic, batches = _files(spark, scratch)
     rows = batches[0] + batches[1] + [batches[1][0][:4] + (99,) + batches[1][0][5:]]  # a producer retry

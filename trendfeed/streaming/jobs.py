@@ -171,8 +171,50 @@ def _snapshot_rows(batch: DataFrame) -> DataFrame:
     )
 
 
+def _merge_snapshot_rows(rows: DataFrame) -> DataFrame:
+    """Merge per-video rows: least first time, newest observation, summed counts."""
+    return rows.groupBy("video_id").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("newest").alias("newest"),
+        F.sum("messages").cast("bigint").alias("messages"),
+    )
+
+
+SNAPSHOT_BASE = "_base"
+BASE_COLUMN = "base_id"
+DEFAULT_COMPACT_EVERY = 20
+
+
+def _snapshot_parts(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
+    """The latest compacted base (if any) plus the batch folders written after it,
+    up to batch ``upto``, as unmerged per-video rows."""
+    columns = ["video_id", "first_seen", "newest", "messages"]
+    base_id = -1
+    try:
+        bases = spark.read.parquet(f"{path}/{SNAPSHOT_BASE}")
+        if upto is not None:
+            bases = bases.where(F.col(BASE_COLUMN) <= upto)
+        # One scalar: the id of the newest base.
+        base_id = bases.agg(F.max(BASE_COLUMN)).first()[0]
+    except Exception as error:
+        if "PATH_NOT_FOUND" not in str(error):
+            raise
+    batches = read_batches(spark, path).where(F.col(BATCH_COLUMN) > F.lit(-1 if base_id is None else base_id))
+    if upto is not None:
+        batches = batches.where(F.col(BATCH_COLUMN) <= upto)
+    parts = batches.select(*columns)
+    if base_id is not None and base_id >= 0:
+        base = spark.read.parquet(f"{path}/{SNAPSHOT_BASE}/{BASE_COLUMN}={base_id}").select(*columns)
+        parts = base.unionByName(parts)
+    return parts
+
+
 def start_snapshot_upsert(
-    messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+    messages: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Merge each micro-batch into a video table keyed by video id.
 
@@ -182,26 +224,27 @@ def start_snapshot_upsert(
     first time, the newest observation (greatest time, then greatest views) and the sum
     of counts, so the result depends neither on batch boundaries nor on restarts, and
     a late message never replaces newer values.
+
+    Every ``compact_every`` batches the table so far is merged into a base folder
+    (``_base/base_id=<n>``), so reads touch one base and the batches after it rather
+    than every batch ever written. A replayed batch rewrites the same base.
     """
+    spark = messages.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch_folder_sink(path)(_snapshot_rows(batch), batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            merged = _merge_snapshot_rows(_snapshot_parts(spark, path, upto=batch_id))
+            merged.write.mode("overwrite").parquet(f"{path}/{SNAPSHOT_BASE}/{BASE_COLUMN}={batch_id}")
 
     writer = messages.writeStream.foreachBatch(write).outputMode("append")
     return _start(writer, checkpoint, trigger, None)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The video table: one row per video merged over all batch folders."""
-    merged = (
-        read_batches(spark, path)
-        .groupBy("video_id")
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("newest").alias("newest"),
-            F.sum("messages").cast("bigint").alias("messages"),
-        )
-    )
+    """The video table: one row per video merged over the latest base and the batch
+    folders written after it."""
+    merged = _merge_snapshot_rows(_snapshot_parts(spark, path))
     newest = F.col("newest")
     return merged.select(
         "video_id",
