@@ -24,16 +24,27 @@ _RESPONSE_PARSE_SCHEMA = StructType(
 )
 
 
+# Whitespace JSON allows around a value.
+_JSON_BLANKS = " \t\r\n"
+
+
+def ends_as_object(text: Column) -> Column:
+    """True when the text's last non-blank character closes an object. The JSON
+    reader stops after the first complete value, so this is what rejects text that
+    continues after an object, such as '{"id":"a"} x'."""
+    return F.rtrim(text, F.lit(_JSON_BLANKS)).endswith("}")
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one complete JSON object, false otherwise (NULL for NULL)."""
-    return F.json_object_keys(text).isNotNull()
+    return F.json_object_keys(text).isNotNull() & ends_as_object(text)
 
 
 def _permissive(text: Column, schema: StructType) -> Column:
     parsed = F.from_json(text, schema, _PERMISSIVE)
     # A corrupt flag comes from either a syntax error (drop everything) or a leaf of the
     # wrong type (keep the partial result); only flagged rows are validated again.
-    keep = parsed[_CORRUPT].isNull() | is_json_object(text)
+    keep = ends_as_object(text) & (parsed[_CORRUPT].isNull() | is_json_object(text))
     return F.when(keep, parsed.dropFields(_CORRUPT))
 
 
@@ -87,7 +98,8 @@ def response_item_structs(body: Column) -> Column:
     """
     nested = F.from_json(body, _NESTED_RESPONSE_SCHEMA, _PERMISSIVE)
     per_element = F.transform(response_items(body), parse_item)
-    return F.when(nested[_CORRUPT].isNull(), nested["items"]).otherwise(per_element)
+    clean = nested[_CORRUPT].isNull() & ends_as_object(body)
+    return F.when(clean, nested["items"]).otherwise(per_element)
 
 
 def item_to_json(item: Column) -> Column:
