@@ -184,3 +184,25 @@ def test_message_folder_keeps_topic_columns(spark, scratch):
     assert _run(jobs.start_copy(_stream(spark, topic), out, os.path.join(scratch, "ck"), RUN)) is None
     assert spark.read.parquet(out).columns == [f.name for f in MESSAGE_SCHEMA.fields]
     assert spark.read.parquet(out).where(F.col("value").isNull()).count() == 1
+
+
+def test_stream_to_jdbc_table_then_dashboard(spark, scratch):
+    import uuid
+
+    from trendfeed.sources.store import read_table
+
+    topic, batches = _files(spark, scratch)
+    _stage(spark, topic, batches, 3)
+    options = {
+        "url": f"jdbc:derby:memory:stream_{uuid.uuid4().hex[:8]};create=true",
+        "dbtable": "trend_observations",
+        "driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver",
+    }
+    assert reports.has_data(read_table(spark, "jdbc", options=options)).first().has_data is False
+    query = jobs.start_ingest(_stream(spark, topic), append_sink("jdbc", options=options), os.path.join(scratch, "ck"), RUN)
+    assert _run(query) is None
+    table = read_table(spark, "jdbc", options=options)
+    everything = ingest.ingest_messages(spark.read.parquet(os.path.join(topic, "*")))
+    assert _bag(table) == _bag(everything)
+    page = reports.latest(table, 2).collect()
+    assert [r.published_at for r in page] == [None, None]
