@@ -34,12 +34,15 @@ def read_topic(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     options: dict[str, str] | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to one topic as a stream.
 
     With ``bootstrap_servers`` this is Spark's Kafka source subscribed to ``topic`` from
-    ``starting_offsets`` (latest by default, as the ingest job runs). With ``folder`` it
-    is a file stream over a message folder, which always starts at its first file.
+    ``starting_offsets`` (latest by default, as the ingest job runs); ``min_partitions``
+    splits each batch's offset ranges into at least that many tasks, since a topic
+    usually has far fewer partitions than the cluster has cores. With ``folder`` it is a
+    file stream over a message folder, which always starts at its first file.
     """
     if folder is not None:
         return stream_messages(spark, folder, file_glob, max_files_per_trigger)
@@ -51,6 +54,8 @@ def read_topic(
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
     )
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     if options:
         reader = reader.options(**options)
     return reader.load()

@@ -23,10 +23,16 @@ RUN_TO_END = {"availableNow": True}
 
 
 def topic_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The saved topic dump of a folder as a message stream."""
-    return read_topic(
+    """The saved topic dump of a folder as a message stream.
+
+    A micro-batch of one Parquet file with one row group is read by one task, so each
+    batch is hash-partitioned on the message position over all cores before parsing
+    (a Kafka source gets the same spread from its ``minPartitions`` option).
+    """
+    stream = read_topic(
         spark, folder=base_dir, file_glob=f"{MESSAGES}.parquet", max_files_per_trigger=max_files_per_trigger
     )
+    return stream.repartition(spark.sparkContext.defaultParallelism, "partition", "offset")
 
 
 def _run(query) -> None:
