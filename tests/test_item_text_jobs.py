@@ -4,13 +4,19 @@ parsed in Python (the text layout itself is free)."""
 from __future__ import annotations
 
 import json
+import os
 from collections import Counter
 
 import duckdb
 import pytest
 
 from tests.conftest import data_dir
+from tests.reference import bag
+from trendfeed.operators import ingest
+from trendfeed.operators import responses as ops
 from trendfeed.plans import responses
+from trendfeed.plans.tables import polls
+from trendfeed.streaming import jobs
 from trendfeed.streaming import queries as streaming
 
 
@@ -66,3 +72,18 @@ def test_selected_items_published(spark, scale):
     topic = responses.topic_publish(spark, base).collect()
     assert all(r.key is None for r in topic)
     assert Counter(_canon(bytes(r.value).decode()) for r in topic) == Counter(v for _, _, v in want.elements())
+
+
+def test_item_text_and_item_structs_give_the_same_observations(spark):
+    raw = polls(spark, data_dir("odd"))
+    via_text = ingest.ingest_item_text(ops.select_chart(raw, keep=["poll_id"]), "item", keep=["poll_id", "pos"])
+    direct = ops.selected_observations(raw)
+    assert bag(via_text.collect()) == bag(direct.collect())
+
+
+def test_response_scan_stream_equals_batch(spark, scratch):
+    base = data_dir("sf0.001")
+    out = os.path.join(scratch, "polls")
+    query = jobs.start_copy(responses.response_scan_stream(spark, base), out, os.path.join(scratch, "ck"), {"availableNow": True})
+    query.awaitTermination()
+    assert bag(spark.read.parquet(out).collect()) == bag(responses.response_scan(spark, base).collect())

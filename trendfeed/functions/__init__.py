@@ -12,7 +12,6 @@ from trendfeed.functions.jsonfn import (
     parse_response,
     response_item_structs,
     response_items,
-    response_items_field,
     top_level_values,
 )
 from trendfeed.functions.text import message_text
@@ -36,7 +35,6 @@ __all__ = [
     "published_form",
     "response_item_structs",
     "response_items",
-    "response_items_field",
     "top_level_values",
     "utc_date",
 ]
