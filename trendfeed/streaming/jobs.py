@@ -7,6 +7,7 @@ DataFrame and returns the :class:`StreamingQuery`; callers choose the trigger. T
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -196,8 +197,8 @@ def _snapshot_parts(spark: SparkSession, path: str, upto: int | None = None) ->
             bases = bases.where(F.col(BASE_COLUMN) <= upto)
         # One scalar: the id of the newest base.
         base_id = bases.agg(F.max(BASE_COLUMN)).first()[0]
-    except Exception as error:
-        if "PATH_NOT_FOUND" not in str(error):
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
             raise
     batches = read_batches(spark, path).where(F.col(BATCH_COLUMN) > F.lit(-1 if base_id is None else base_id))
     if upto is not None:
@@ -294,8 +295,8 @@ def start_incremental_topk(
             try:
                 previous = spark.read.parquet(previous_path).select(*OBSERVATION_COLUMNS)
                 rows = rows.unionByName(previous)
-            except Exception as error:
-                if "PATH_NOT_FOUND" not in str(error):
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
                     raise
         batch_folder_sink(path)(reports.latest(rows, limit).coalesce(1), batch_id)
 
