@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tests.reference import bag
 from trendfeed.operators import reports
+from trendfeed.plans import topic
 from trendfeed.plans.tables import observations
 from trendfeed.schemas import OBSERVATION_COLUMNS
 from trendfeed.sources.store import append_table, read_table
@@ -59,3 +60,12 @@ def test_publish_to_message_folder_round_trip(spark, scratch):
     assert sorted(bytes(r.value).decode() for r in back) == ['{"id":"a","t":"नमस्ते"}', '{"id":"b"}', '{"id":"b"}']
     assert all(r.key is None and r.topic == "trending_videos" for r in back)
     assert len({(r.partition, r.offset) for r in back}) == 3
+
+
+def test_partitioned_export_rerun_replaces_its_partitions(spark, scratch):
+    output = os.path.join(scratch, "export")
+    first = topic.partitioned_observation_export(spark, data_dir("sf0.001"), output=output).count()
+    again = topic.partitioned_observation_export(spark, data_dir("sf0.001"), output=output)
+    assert again.count() == first
+    days = [d for d in os.listdir(output) if d.startswith("publish_day=")]
+    assert "publish_day=__HIVE_DEFAULT_PARTITION__" in days and len(days) > 1
