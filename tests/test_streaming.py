@@ -5,12 +5,18 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import uuid
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import data_dir
 from tests.reference import bag
-from trendfeed.operators import ingest, reports
+from trendfeed.operators import ingest, reports, responses
+from trendfeed.plans.tables import polls
+from trendfeed.sources.store import read_table
+from trendfeed.sources.tables import stream_chart_polls
 from trendfeed.schemas import MESSAGE_SCHEMA, OBSERVATION_COLUMNS
 from trendfeed.sources.topic import read_topic
 from trendfeed.streaming import jobs
@@ -187,10 +193,6 @@ def test_message_folder_keeps_topic_columns(spark, scratch):
 
 
 def test_stream_to_jdbc_table_then_dashboard(spark, scratch):
-    import uuid
-
-    from trendfeed.sources.store import read_table
-
     topic, batches = _files(spark, scratch)
     _stage(spark, topic, batches, 3)
     options = {
@@ -206,3 +208,27 @@ def test_stream_to_jdbc_table_then_dashboard(spark, scratch):
     assert _bag(table) == _bag(everything)
     page = reports.latest(table, 2).collect()
     assert [r.published_at for r in page] == [None, None]
+
+
+def test_publish_saved_responses_restart_neither_loses_nor_repeats(spark, scratch):
+    raw = polls(spark, data_dir("odd"))
+    inbox, out, checkpoint = (os.path.join(scratch, name) for name in ("inbox", "topic", "ck"))
+    ids = sorted(r.poll_id for r in raw.select("poll_id").collect())
+    cut1, cut2 = ids[len(ids) // 3], ids[2 * len(ids) // 3]
+    parts = [raw.where(F.col("poll_id") < cut1), raw.where((F.col("poll_id") >= cut1) & (F.col("poll_id") < cut2)),
+             raw.where(F.col("poll_id") >= cut2)]
+    for k, part in enumerate(parts[:2]):
+        part.coalesce(1).write.parquet(os.path.join(inbox, f"part{k}"))
+
+    def run():
+        stream = stream_chart_polls(spark, os.path.join(inbox, "*"), max_files_per_trigger=1)
+        query = jobs.start_publish_responses(stream, checkpoint, folder=out, trigger=RUN)
+        query.awaitTermination()
+        assert query.exception() is None
+
+    run()
+    parts[2].coalesce(1).write.parquet(os.path.join(inbox, "part2"))
+    run()
+    published = Counter((r.poll_id, r.pos) for r in spark.read.parquet(out).collect())
+    selected = Counter((r.poll_id, r.pos) for r in responses.select_chart(raw, keep=["poll_id"]).collect())
+    assert published == selected and max(published.values()) == 1
