@@ -305,10 +305,11 @@ def start_incremental_topk(
 
 
 def read_current_topk(spark: SparkSession, path: str) -> DataFrame:
-    """The top rows written by the latest batch."""
+    """The top rows written by the latest batch; only that batch's folder is read."""
     batches = read_batches(spark, path)
-    last = batches.agg(F.max(BATCH_COLUMN).alias("_last"))
-    return batches.join(F.broadcast(last), F.col(BATCH_COLUMN) == F.col("_last")).select(*OBSERVATION_COLUMNS)
+    # One scalar: the newest batch id, read from the folder names.
+    last = batches.select(BATCH_COLUMN).distinct().agg(F.max(BATCH_COLUMN)).first()[0]
+    return batches.where(F.col(BATCH_COLUMN) == F.lit(last)).select(*OBSERVATION_COLUMNS)
 
 
 def is_malformed(value: Column) -> Column:
