@@ -7,6 +7,7 @@ DataFrame and returns the :class:`StreamingQuery`; callers choose the trigger. T
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -323,12 +324,19 @@ def is_malformed(value: Column) -> Column:
 
 def route_batch(batch: DataFrame, batch_id: int, quarantine: str, table: str) -> None:
     """Write one micro-batch: malformed messages with their raw text to the quarantine
-    folder, the others, flattened, to the observation folder (both per batch id)."""
-    flagged = batch.withColumn("_bad", is_malformed(F.col("value")))
-    bad = flagged.where("_bad").select("partition", "offset", message_text(F.col("value")).alias("raw_text"))
-    good = ingest.ingest_messages(flagged.where(~F.col("_bad")))
-    batch_folder_sink(quarantine)(bad, batch_id)
-    batch_folder_sink(table)(good, batch_id)
+    folder, the others, flattened, to the observation folder (both per batch id).
+
+    The flagged batch feeds two writes, so it is persisted for their duration (memory,
+    spilling to disk) and read once from the source.
+    """
+    flagged = batch.withColumn("_bad", is_malformed(F.col("value"))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = flagged.where("_bad").select("partition", "offset", message_text(F.col("value")).alias("raw_text"))
+        good = ingest.ingest_messages(flagged.where(~F.col("_bad")))
+        batch_folder_sink(quarantine)(bad, batch_id)
+        batch_folder_sink(table)(good, batch_id)
+    finally:
+        flagged.unpersist()
 
 
 def start_quarantine_ingest(
