@@ -232,3 +232,17 @@ def test_publish_saved_responses_restart_neither_loses_nor_repeats(spark, scratc
     published = Counter((r.poll_id, r.pos) for r in spark.read.parquet(out).collect())
     selected = Counter((r.poll_id, r.pos) for r in responses.select_chart(raw, keep=["poll_id"]).collect())
     assert published == selected and max(published.values()) == 1
+
+
+def test_windowed_log_compaction_keeps_the_result(spark, scratch):
+    topic, batches = _files(spark, scratch)
+    _stage(spark, topic, batches, 3)
+    plain, compacted = os.path.join(scratch, "plain"), os.path.join(scratch, "compacted")
+    assert _run(jobs.start_windowed_views(_stream(spark, topic), plain, os.path.join(scratch, "ck1"), RUN, compact_every=0)) is None
+    assert _run(jobs.start_windowed_views(_stream(spark, topic), compacted, os.path.join(scratch, "ck2"), RUN, compact_every=2)) is None
+    assert os.path.isdir(os.path.join(compacted, "_base", "base_id=1"))
+    assert bag(jobs.read_windowed_views(spark, plain).collect()) == bag(jobs.read_windowed_views(spark, compacted).collect())
+    hourly = os.path.join(scratch, "hourly")
+    assert _run(jobs.start_hourly_counts(_stream(spark, topic), hourly, os.path.join(scratch, "ck3"), RUN, compact_every=1)) is None
+    everything = spark.read.parquet(os.path.join(topic, "*"))
+    assert jobs.read_hourly_counts(spark, hourly).agg(F.sum("messages")).first()[0] == everything.count()

@@ -29,6 +29,10 @@ from trendfeed.streaming.sinks import (
 # Late messages arrive up to a few days behind; watermarks must not be tighter.
 DEFAULT_WATERMARK = "4 days"
 WINDOW = "1 hour"
+# Batch-folder logs are compacted into a base folder every this many micro-batches.
+DEFAULT_COMPACT_EVERY = 20
+SNAPSHOT_BASE = "_base"
+BASE_COLUMN = "base_id"
 
 
 def _start(writer, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
@@ -82,6 +86,22 @@ def start_dedup_ingest(
     return _start(writer, checkpoint, trigger, None)
 
 
+def _update_log_writer(spark: SparkSession, path: str, keys: list[str], values: list[str], compact_every: int):
+    """foreachBatch writer of an update log: each batch's changed rows go to its own
+    batch folder, and every ``compact_every`` batches the latest row per key so far is
+    written as a base (keeping each row's batch id, so later batches still win)."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch_folder_sink(path)(batch, batch_id)
+        if _due(batch_id, compact_every):
+            parts = _log_parts(spark, path, upto=batch_id)
+            latest = parts.groupBy(*keys).agg(F.max(F.struct(BATCH_COLUMN, *values)).alias("_latest"))
+            rows = latest.select(*keys, *[F.col("_latest")[c].alias(c) for c in [BATCH_COLUMN, *values]])
+            _write_base(rows, path, batch_id)
+
+    return write
+
+
 def _windowed_counts(messages: DataFrame, watermark: str) -> DataFrame:
     parsed = ingest.with_item(messages, ["timestamp"]).select(
         "timestamp",
@@ -97,6 +117,7 @@ def start_hourly_counts(
     checkpoint: str,
     trigger: dict | None = None,
     watermark: str = DEFAULT_WATERMARK,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Messages per (hour of message time, video id), state bounded by the watermark.
 
@@ -109,13 +130,15 @@ def start_hourly_counts(
         .agg(F.count(F.lit(1)).alias("messages"))
         .select(F.col("window")["start"].alias("window_start"), "video_id", "messages")
     )
-    writer = counts.writeStream.foreachBatch(batch_folder_sink(path)).outputMode("update")
+    writer = counts.writeStream.foreachBatch(
+        _update_log_writer(messages.sparkSession, path, ["window_start", "video_id"], ["messages"], compact_every)
+    ).outputMode("update")
     return _start(writer, checkpoint, trigger, None)
 
 
 def read_hourly_counts(spark: SparkSession, path: str) -> DataFrame:
     """Messages and distinct videos per hour window from the hourly-count log."""
-    latest = latest_per_key(read_batches(spark, path), ["window_start", "video_id"], ["messages"])
+    latest = latest_per_key(_log_parts(spark, path), ["window_start", "video_id"], ["messages"])
     per_window = latest.groupBy("window_start").agg(
         F.sum("messages").cast("bigint").alias("messages"),
         F.count("video_id").alias("videos"),
@@ -134,6 +157,7 @@ def start_windowed_views(
     checkpoint: str,
     trigger: dict | None = None,
     watermark: str = DEFAULT_WATERMARK,
+    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Each video's message count and highest views per hour of message time."""
     stats = (
@@ -146,12 +170,17 @@ def start_windowed_views(
         )
         .select(F.col("window")["start"].alias("window_start"), "video_id", "messages", "max_views")
     )
-    writer = stats.writeStream.foreachBatch(batch_folder_sink(path)).outputMode("update")
+    writer = stats.writeStream.foreachBatch(
+        _update_log_writer(
+            messages.sparkSession, path, ["window_start", "video_id"], ["messages", "max_views"], compact_every
+        )
+    ).outputMode("update")
     return _start(writer, checkpoint, trigger, None)
 
 
 def read_windowed_views(spark: SparkSession, path: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, path), ["window_start", "video_id"], ["messages", "max_views"])
+    """Each video's message count and highest views per hour, from the update log."""
+    return latest_per_key(_log_parts(spark, path), ["window_start", "video_id"], ["messages", "max_views"])
 
 
 def _snapshot_rows(batch: DataFrame) -> DataFrame:
@@ -182,33 +211,36 @@ def _merge_snapshot_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-SNAPSHOT_BASE = "_base"
-BASE_COLUMN = "base_id"
-DEFAULT_COMPACT_EVERY = 20
-
-
-def _snapshot_parts(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
-    """The latest compacted base (if any) plus the batch folders written after it,
-    up to batch ``upto``, as unmerged per-video rows."""
-    columns = ["video_id", "first_seen", "newest", "messages"]
-    base_id = -1
+def _log_parts(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
+    """The latest compacted base of a batch-folder log (if any) plus the batch folders
+    written after it, up to batch ``upto``, with their ``batch_id`` column."""
+    base_id = None
     try:
         bases = spark.read.parquet(f"{path}/{SNAPSHOT_BASE}")
         if upto is not None:
             bases = bases.where(F.col(BASE_COLUMN) <= upto)
         # One scalar: the id of the newest base.
-        base_id = bases.agg(F.max(BASE_COLUMN)).first()[0]
+        base_id = bases.select(BASE_COLUMN).distinct().agg(F.max(BASE_COLUMN)).first()[0]
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-    batches = read_batches(spark, path).where(F.col(BATCH_COLUMN) > F.lit(-1 if base_id is None else base_id))
+    batches = read_batches(spark, path)
+    if base_id is not None:
+        batches = batches.where(F.col(BATCH_COLUMN) > F.lit(base_id))
     if upto is not None:
         batches = batches.where(F.col(BATCH_COLUMN) <= upto)
-    parts = batches.select(*columns)
-    if base_id is not None and base_id >= 0:
-        base = spark.read.parquet(f"{path}/{SNAPSHOT_BASE}/{BASE_COLUMN}={base_id}").select(*columns)
-        parts = base.unionByName(parts)
-    return parts
+    if base_id is None:
+        return batches
+    base = spark.read.parquet(f"{path}/{SNAPSHOT_BASE}/{BASE_COLUMN}={base_id}")
+    return base.unionByName(batches.select(*base.columns))
+
+
+def _write_base(rows: DataFrame, path: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{path}/{SNAPSHOT_BASE}/{BASE_COLUMN}={batch_id}")
+
+
+def _due(batch_id: int, compact_every: int) -> bool:
+    return bool(compact_every) and (batch_id + 1) % compact_every == 0
 
 
 def start_snapshot_upsert(
@@ -235,9 +267,9 @@ def start_snapshot_upsert(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch_folder_sink(path)(_snapshot_rows(batch), batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            merged = _merge_snapshot_rows(_snapshot_parts(spark, path, upto=batch_id))
-            merged.write.mode("overwrite").parquet(f"{path}/{SNAPSHOT_BASE}/{BASE_COLUMN}={batch_id}")
+        if _due(batch_id, compact_every):
+            merged = _merge_snapshot_rows(_log_parts(spark, path, upto=batch_id))
+            _write_base(merged.withColumn(BATCH_COLUMN, F.lit(batch_id)), path, batch_id)
 
     writer = messages.writeStream.foreachBatch(write).outputMode("append")
     return _start(writer, checkpoint, trigger, None)
@@ -246,7 +278,7 @@ def start_snapshot_upsert(
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The video table: one row per video merged over the latest base and the batch
     folders written after it."""
-    merged = _merge_snapshot_rows(_snapshot_parts(spark, path))
+    merged = _merge_snapshot_rows(_log_parts(spark, path))
     newest = F.col("newest")
     return merged.select(
         "video_id",
