@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
+from pyspark.sql import functions as F
+
 from tests.conftest import data_dir
 from trendfeed.operators import ingest
+from trendfeed.operators.ordering import number_within
 from trendfeed.plans import dashboard, responses, topic
 from trendfeed.sources.tables import read_messages, table_path
 
@@ -38,3 +43,10 @@ def test_chart_selection_pushes_filters_to_scan(spark):
 def test_counter_cast_reads_only_needed_columns(spark):
     plan = _plan(topic.counter_cast(spark, data_dir("sf0.001")))
     assert "ReadSchema: struct<value:binary,partition:int,offset:bigint>" in plan
+
+
+def test_numbering_windows_split_hot_groups_into_buckets(spark):
+    rows = spark.createDataFrame([("hot", i) for i in range(1000)], "g string, o long")
+    plan = _plan(number_within(rows, ["g"], ["o"], F.floor(F.col("o") / 100), "seq"))
+    specs = re.findall(r"row_number\(\) windowspecdefinition\(([^)]*)", plan)
+    assert specs and all("_bucket" in spec for spec in specs)
