@@ -10,34 +10,42 @@ from trendfeed.plans.tables import polls
 
 
 def position_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each charted video's position change since its region's previous successful poll."""
     return charts.position_changes(polls(spark, base_dir))
 
 
 def new_chart_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Items whose video was not on the region's previous successful poll."""
     return charts.new_entries(polls(spark, base_dir))
 
 
 def chart_streaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each video's unbroken runs on a region's chart over consecutive successful polls."""
     return charts.streaks(polls(spark, base_dir))
 
 
 def chart_dwell_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per region and video: polls on the chart, first and last seen, best and average position."""
     return charts.dwell_time(polls(spark, base_dir))
 
 
 def time_to_chart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per region and video: hours from publication to first appearance on the chart."""
     return charts.time_to_chart(polls(spark, base_dir))
 
 
 def channel_chart_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per region: each channel's slots, share of all slots and distinct videos."""
     return charts.channel_share(polls(spark, base_dir))
 
 
 def region_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Videos charted in two or more regions, with the regions and polls holding them."""
     return charts.region_overlap(polls(spark, base_dir))
 
 
 def daily_chart_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Polling health per region and UTC day: polls, failures, items and distinct videos."""
     return charts.daily_summary(polls(spark, base_dir))
 
 

@@ -11,30 +11,37 @@ from trendfeed.session import new_run_dir
 
 
 def video_peak_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per video: observations, peak counters and distinct titles in the stored table."""
     return obs.video_peaks(observations(spark, base_dir))
 
 
 def channel_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Channels ranked by combined peak views, with their distinct videos and rows."""
     return obs.channel_leaderboard(observations(spark, base_dir))
 
 
 def top_videos_by_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 videos with the highest peak views, ranked."""
     return obs.top_videos(observations(spark, base_dir))
 
 
 def engagement_ratio(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per video: likes and comments per view at its peak observation."""
     return obs.engagement(observations(spark, base_dir))
 
 
 def title_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Videos whose stored title text varies, with every variant."""
     return obs.title_changes(observations(spark, base_dir))
 
 
 def observations_by_publish_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, distinct videos and peak views per UTC publication day."""
     return obs.by_publish_day(observations(spark, base_dir))
 
 
 def published_format_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and distinct videos per textual form of the publication time."""
     return obs.published_format_audit(observations(spark, base_dir))
 
 
@@ -46,10 +53,12 @@ def dedupe_observations(spark: SparkSession, base_dir: str, output: str | None =
 
 
 def approx_view_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of stored views."""
     return approx.view_percentiles(observations(spark, base_dir))
 
 
 def approx_top_channels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten channels with the most stored rows, with their counts."""
     return approx.top_channels(observations(spark, base_dir))
 
 

@@ -22,18 +22,22 @@ from trendfeed.sources.tables import table_path
 
 
 def message_decode(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each message's position and its value as UTF-8 text."""
     return ingest.decode_messages(messages(spark, base_dir), ["partition", "offset"])
 
 
 def json_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each message's position and the item's seven leaves as text."""
     return ingest.parse_messages(messages(spark, base_dir), ["partition", "offset"])
 
 
 def counter_cast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each message's position and its three counters as BIGINT."""
     return ingest.counter_values(messages(spark, base_dir), ["partition", "offset"])
 
 
 def flatten_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each message as one observation row (all NULL when unreadable)."""
     return ingest.ingest_messages(messages(spark, base_dir))
 
 
@@ -58,6 +62,7 @@ def table_append(spark: SparkSession, base_dir: str, table: str | None = None) -
 
 
 def table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored observation table; a table not created yet reads as empty."""
     return read_table(spark, "parquet", path=table_path(base_dir, OBSERVATIONS))
 
 
@@ -83,26 +88,32 @@ def partitioned_observation_export(spark: SparkSession, base_dir: str, output: s
 
 
 def redelivered_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Values the producer delivered at two or more topic positions."""
     return topic_audit.redelivered(messages(spark, base_dir))
 
 
 def offset_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of offsets missing inside each topic partition."""
     return topic_audit.offset_gaps(messages(spark, base_dir))
 
 
 def late_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages trailing earlier messages of their partition by more than an hour."""
     return topic_audit.late_messages(messages(spark, base_dir))
 
 
 def counter_quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages per counter field and class: valid, missing, invalid or unreadable."""
     return topic_audit.counter_quality(messages(spark, base_dir))
 
 
 def unknown_field_census(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages carrying each field path, and whether the ingest schema declares it."""
     return topic_audit.field_census(messages(spark, base_dir))
 
 
 def view_growth_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per video: views gained per hour between its first and last message."""
     return topic_audit.view_growth(messages(spark, base_dir))
 
 
@@ -112,10 +123,12 @@ def fastest_rising_videos(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_observation_per_video(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each video's most recent observation on the topic, with its message count."""
     return topic_audit.latest_per_video(messages(spark, base_dir)).drop("first_seen")
 
 
 def approx_distinct_videos_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages and estimated distinct videos per UTC day of message time."""
     return approx.distinct_videos_per_day(messages(spark, base_dir))
 
 
