@@ -172,6 +172,22 @@ def channel_share(polls: DataFrame, chart: str = DEFAULT_CHART) -> DataFrame:
     )
 
 
+def channel_share_by_day(polls: DataFrame, chart: str = DEFAULT_CHART) -> DataFrame:
+    """Per region, UTC day of the poll and channel: the channel's slots and share of that
+    day's chart slots, to follow channels rising or fading. Items without a channel
+    title count toward the day's total but form no row; bodies are parsed once."""
+    items = parsed_chart_items(polls, chart, keep=["region_code", "polled_at"])
+    per_channel = items.groupBy(
+        "region_code", utc_date(F.col("polled_at")).alias("day"), "channel_title"
+    ).agg(F.count(F.lit(1)).alias("slots"))
+    totals = per_channel.groupBy("region_code", "day").agg(F.sum("slots").alias("_total"))
+    return (
+        per_channel.where(F.col("channel_title").isNotNull())
+        .join(totals, ["region_code", "day"])
+        .select("region_code", "day", "channel_title", "slots", (F.col("slots") / F.col("_total")).alias("share"))
+    )
+
+
 def region_overlap(polls: DataFrame, chart: str = DEFAULT_CHART) -> DataFrame:
     """Videos charted in two or more regions, with the sorted region codes and the
     number of polls holding them."""

@@ -39,6 +39,11 @@ def channel_chart_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return charts.channel_share(polls(spark, base_dir))
 
 
+def channel_share_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per region, day and channel: the channel's share of that day's chart slots."""
+    return charts.channel_share_by_day(polls(spark, base_dir))
+
+
 def region_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Videos charted in two or more regions, with the regions and polls holding them."""
     return charts.region_overlap(polls(spark, base_dir))
@@ -115,6 +120,15 @@ FROM items i JOIN totals t USING (region_code)
 WHERE i.channel_title IS NOT NULL GROUP BY i.region_code, i.channel_title
 """
 
+CHANNEL_SHARE_BY_DAY_SQL = f"""
+WITH {RESPONSE_ITEMS},
+items AS (SELECT region_code, CAST(polled_at AS DATE) AS day, channel_title FROM chart_items WHERE chart = 'mostPopular'),
+totals AS (SELECT region_code, day, count(*) AS total FROM items GROUP BY ALL)
+SELECT i.region_code, i.day, i.channel_title, count(*) AS slots, count(*) / any_value(t.total) AS share
+FROM items i JOIN totals t USING (region_code, day)
+WHERE i.channel_title IS NOT NULL GROUP BY i.region_code, i.day, i.channel_title
+"""
+
 REGION_OVERLAP_SQL = f"""
 {_ORDERED_ITEMS}
 SELECT video_id, count(DISTINCT region_code) AS regions, list_sort(list(DISTINCT region_code)) AS region_list,
