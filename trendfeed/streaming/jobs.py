@@ -51,12 +51,14 @@ def start_ingest(
     trigger: dict | None = None,
     on_error: str = "fail",
     keep: list[str] | None = None,
+    name: str | None = None,
 ) -> StreamingQuery:
     """Parse each message into the observation columns and hand every micro-batch to
-    ``sink`` under the ``on_error`` policy (see :func:`guarded`)."""
+    ``sink`` under the ``on_error`` policy (see :func:`guarded`). ``name`` names the
+    query (names must be unique among a session's active queries)."""
     rows = ingest.ingest_messages(messages, keep)
     writer = rows.writeStream.foreachBatch(guarded(sink, on_error)).outputMode("append")
-    return _start(writer, checkpoint, trigger, "ingest")
+    return _start(writer, checkpoint, trigger, name)
 
 
 def start_copy(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
