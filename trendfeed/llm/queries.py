@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendfeed.llm import decontamination, line_dedup, sharding, toxicity, url_filter
+from trendfeed.llm import decontamination, line_dedup, personal_data, sharding, toxicity, url_filter
 
 URL_RULES = (
     ("com/", "allow"),
@@ -62,3 +62,22 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much personal data every document holds, of which kind and where."""
+    found = personal_data.find_personal_data(_table(spark, base_dir, "documents"))
+    basic = ("email", "ip", "card", "phone")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in basic],
+        F.sha2(written(of(*basic)), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
