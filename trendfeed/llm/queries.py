@@ -9,7 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendfeed.llm import decontamination, line_dedup, personal_data, sharding, toxicity, url_filter
+from trendfeed.llm import (
+    decontamination,
+    line_dedup,
+    personal_data,
+    sharding,
+    substring_dedup,
+    toxicity,
+    url_filter,
+)
 
 URL_RULES = (
     ("com/", "allow"),
@@ -81,3 +89,9 @@ def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(written(of(*basic)), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and a digest of what is left."""
+    cleaned = substring_dedup.remove_repeated_passages(_table(spark, base_dir, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
