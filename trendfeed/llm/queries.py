@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trendfeed.llm import (
     decontamination,
     line_dedup,
+    near_dedup,
     personal_data,
     sharding,
     substring_dedup,
@@ -95,3 +96,10 @@ def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document repeats elsewhere, and a digest of what is left."""
     cleaned = substring_dedup.remove_repeated_passages(_table(spark, base_dir, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The class of near copies that each document belongs to, by shingles of two words."""
+    found = near_dedup.near_duplicates(_table(spark, base_dir, "documents"), shingle_words=2)
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    return found.select("doc_id", "n_shingles", "component_id", kept)
