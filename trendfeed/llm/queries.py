@@ -13,6 +13,7 @@ from trendfeed.llm import (
     decontamination,
     line_dedup,
     near_dedup,
+    nearest,
     personal_data,
     sharding,
     substring_dedup,
@@ -103,3 +104,8 @@ def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     found = near_dedup.near_duplicates(_table(spark, base_dir, "documents"), shingle_words=2)
     kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     return found.select("doc_id", "n_shingles", "component_id", kept)
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is a multiple of 20."""
+    return nearest.nearest_neighbours(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
