@@ -46,8 +46,10 @@ def strip_boilerplate(
 
     Lines end at a line feed and are compared without outer spaces; shorter ones than
     ``min_chars`` stay. A null text stays null and an empty one empty. A null site counts as
-    none. Rows with equal doc_id and text are treated alike. Other columns pass through.
+    none. Rows with equal doc_id and text are treated alike. ``removed_lines`` replaces a column
+    of that name; other columns pass through.
     """
+    documents = documents.drop("removed_lines")
     # The whole row travels as one struct, so that no name of its columns can clash.
     rows = documents.select(
         F.struct("*").alias("row"), F.col("doc_id").alias("doc"), F.xxhash64("text").alias("text_hash")

@@ -185,3 +185,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, si
         row["doc_id"].alias("component_id"),
         (F.col("doc_id").eqNullSafe(row["doc_id"]) & F.col("text_hash").eqNullSafe(row["text_hash"])).alias("leader"),
     )
+
+
+def without_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity: int = SIMILARITY) -> DataFrame:
+    """One document of each class, the one with the least doc_id, with all its columns."""
+    found = near_duplicates(documents, shingle_words, similarity)
+    leaders = found.where("leader").select(F.col("doc_id").alias("leader_id"), F.col("text_hash").alias("leader_hash"))
+    # The whole row travels as one struct, so that no name of its columns can clash.
+    rows = documents.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("leader_id")) & (F.col("text_hash") == F.col("leader_hash"))
+    return rows.join(leaders, same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")

@@ -6,6 +6,9 @@ row and every whole text.
 
 from __future__ import annotations
 
+import os
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +18,14 @@ from trendfeed.llm import (
     near_dedup,
     nearest,
     personal_data,
+    pieces,
     sharding,
     substring_dedup,
     toxicity,
     url_filter,
 )
 
+PIECE_MODEL = "piece_bpe_32k.model"  # in the folder that TOKENIZER_DIR names
 URL_RULES = (
     ("com/", "allow"),
     ("example.com/en/", "block"),
@@ -60,12 +65,16 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def toxicity_weights(spark: SparkSession, base_dir: str) -> np.ndarray:
+    """The toxicity model, fitted on three quarters of the labels."""
+    labels = _table(spark, base_dir, "labels").where(~is_held_out(F.col("doc_id")))
+    return toxicity.train(labels.withColumn("label", F.col("toxic")), _table(spark, base_dir, "documents"))
+
+
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """A toxicity score for every document, from a model fitted on three quarters of the labels."""
+    """A toxicity score for every document, whether or not its label was held out."""
     documents = _table(spark, base_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, base_dir, "labels").where(~is_held_out(F.col("doc_id")))
-    weights = toxicity.train(labels.withColumn("label", F.col("toxic")), documents)
-    scored = toxicity.score(documents, weights)
+    scored = toxicity.score(documents, toxicity_weights(spark, base_dir))
     return scored.select(
         "doc_id",
         is_held_out(F.col("doc_id")).alias("held_out"),
@@ -109,3 +118,18 @@ def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest vectors of every vector whose id is a multiple of 20."""
     return nearest.nearest_neighbours(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def piece_vocabulary() -> pieces.Vocabulary:
+    return pieces.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
+def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document as piece ids, with the next best ways to cut it, and whether decoding
+    gives the text back."""
+    vocabulary = piece_vocabulary()
+    encoded = pieces.encode(_table(spark, base_dir, "documents").select("doc_id", "text"), vocabulary)
+    decoded = pieces.decode(encoded, vocabulary)
+    return decoded.select(
+        "doc_id", "pieces", "score", "alternatives", F.col("decoded").eqNullSafe(F.col("text")).alias("restored")
+    )
