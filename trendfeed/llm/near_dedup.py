@@ -177,6 +177,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, si
     labelled = slim.join(classes, "node", "left").withColumn("root", F.coalesce("root", "node"))
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     least = labelled.where("root is not null").groupBy("root").agg(F.min(order).alias("least"))
+    # Read from its own table, the join can split the rows of a class that holds much of the corpus.
+    least = reliable_checkpoint(least)
     row = F.coalesce("least", order)
     return labelled.join(least, "root", "left").select(
         "doc_id",
