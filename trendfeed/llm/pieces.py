@@ -37,7 +37,9 @@ from trendfeed.llm.words import sliced
 _BLANK_SIGN = "▁"
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
 # Distinct words that a task remembers; then it starts afresh.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 300_000
+# Every word of a slice is a Python string for a while, so slices are small here.
+SLICE_BYTES = 1_500_000
 
 
 class Vocabulary(NamedTuple):
@@ -230,7 +232,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, n_best: int = 3) -> Dat
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segmenter = Segmenter(shared.value)
         known = _Words(segmenter)
-        for batch in sliced(batches):
+        for batch in sliced(batches, limit=SLICE_BYTES):
             if len(known) > CACHED_WORDS:
                 known = _Words(segmenter)
             texts = batch.column("text").to_pylist()
@@ -279,7 +281,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, column: str = "decoded")
     shared = encoded.sparkSession.sparkContext.broadcast(table)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches, limit=SLICE_BYTES):
             texts = [None if not ids.is_valid else decoded(shared.value, ids.values.to_numpy()) for ids in batch.column("pieces")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
 

@@ -127,10 +127,12 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
         yield start, len(values)
 
 
-def sliced(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def sliced(
+    batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The batches cut by the size of a text column."""
     for batch in batches:
-        for start, stop in slices(batch.column(column)):
+        for start, stop in slices(batch.column(column), limit):
             yield batch.slice(start, stop - start)
 
 
