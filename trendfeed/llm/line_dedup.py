@@ -35,7 +35,8 @@ def boilerplate_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
     clear = F.col("estimate") > sites * (1 + NEAR)
     near = lines.join(spread.where(~clear).select("line"), "line", "left_semi")
     exact = near.groupBy("line").agg(F.countDistinct("site").alias("n")).where(F.col("n") >= sites)
-    return spread.where(clear).select("line").union(exact.select("line"))
+    # Read from its own table, the join with the lines can split those of a very common line.
+    return reliable_checkpoint(spread.where(clear).select("line").union(exact.select("line")))
 
 
 def strip_boilerplate(
