@@ -33,7 +33,8 @@ def boilerplate_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
     spread = lines.groupBy("line").agg(F.hll_sketch_estimate(sketch).alias("estimate"))
     spread = reliable_checkpoint(spread.where(F.col("estimate") >= sites * (1 - NEAR)))
     clear = F.col("estimate") > sites * (1 + NEAR)
-    near = lines.join(spread.where(~clear).select("line"), "line", "left_semi")
+    # Distinct first: a very common line is then one row per site in the join.
+    near = lines.distinct().join(spread.where(~clear).select("line"), "line", "left_semi")
     exact = near.groupBy("line").agg(F.countDistinct("site").alias("n")).where(F.col("n") >= sites)
     # Read from its own table, the join with the lines can split those of a very common line.
     return reliable_checkpoint(spread.where(clear).select("line").union(exact.select("line")))
