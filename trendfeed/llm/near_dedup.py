@@ -129,9 +129,9 @@ def _linked(codes: np.ndarray, first: np.ndarray, similarity: int) -> np.ndarray
 
 def _confirmed_edges(documents: DataFrame, described: DataFrame, groups: DataFrame, shingle_words: int, similarity: int) -> DataFrame:
     """Edges (a, b) between nodes that connect all nodes joined by links."""
-    members = described.join(groups, "node").groupBy("node", "root").agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("row")
-    )
+    # One row stands for all that share a shingle set, chosen before anything is joined.
+    nodes = described.where("node is not null").groupBy("node").agg(F.min(F.struct("doc_id", "text_hash")).alias("row"))
+    members = nodes.join(groups, "node")
     sizes = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_DOCUMENTS).cast("int").alias("blocks"))
     # Block i of a group meets every block j; a group of one block is one meeting.
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
