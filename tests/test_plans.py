@@ -29,9 +29,10 @@ def test_dashboard_page_is_take_ordered(spark):
     assert "TakeOrderedAndProject" in plan
 
 
-def test_small_scans_are_spread_over_all_cores(spark):
-    parsed = topic.flatten_items(spark, data_dir("sf0.001"))
-    assert parsed.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+def test_parsing_jobs_parse_each_text_once_and_shuffle_nothing(spark):
+    plan = _plan(topic.flatten_items(spark, data_dir("sf0.001")))
+    assert plan.count("from_json") == 1
+    assert "Exchange" not in plan
 
 
 def test_chart_selection_pushes_filters_to_scan(spark):

@@ -5,16 +5,18 @@ from __future__ import annotations
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tests.reference import bag
 from trendfeed.operators import reports
-from trendfeed.plans import topic
+from trendfeed.plans import dashboard, topic
 from trendfeed.plans.tables import observations
 from trendfeed.schemas import OBSERVATION_COLUMNS
 from trendfeed.sources.store import append_table, read_table
 from trendfeed.sources.topic import publish, read_message_folder
+from trendfeed.streaming import queries
 
 
 def _derby():
@@ -69,3 +71,25 @@ def test_partitioned_export_rerun_replaces_its_partitions(spark, scratch):
     assert again.count() == first
     days = [d for d in os.listdir(output) if d.startswith("publish_day=")]
     assert "publish_day=__HIVE_DEFAULT_PARTITION__" in days and len(days) > 1
+
+
+def test_streams_read_a_table_stored_as_several_files(spark, scratch):
+    for name in ("trend_messages", "chart_polls"):
+        table = spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{name}.parquet"))
+        table.repartition(4).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    for job in (queries.topic_read, queries.stream_dedup_watermark, queries.stream_publish_saved_responses):
+        whole = job(spark, data_dir("sf0.001"))
+        parts = job(spark, scratch)
+        assert parts.count() > 0
+        assert parts.exceptAll(whole).count() == whole.exceptAll(parts).count() == 0
+
+
+def test_dashboard_is_empty_before_the_first_ingest(spark, scratch):
+    assert dashboard.latest_trending_videos(spark, scratch).collect() == []
+    assert dashboard.dashboard_views_likes_series(spark, scratch).collect() == []
+
+
+def test_a_missing_database_is_an_error(spark, scratch):
+    options = _derby() | {"url": f"jdbc:derby:{scratch}/never-made"}
+    with pytest.raises(Exception, match="not found"):
+        read_table(spark, "jdbc", options=options)

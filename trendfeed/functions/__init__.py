@@ -7,7 +7,6 @@ JVM and stay eligible for whole-stage code generation where Spark supports it.
 from trendfeed.functions.counters import lenient_long, counter_class
 from trendfeed.functions.jsonfn import (
     is_json_object,
-    item_to_json,
     parse_item,
     parse_response,
     response_item_structs,
@@ -27,7 +26,6 @@ __all__ = [
     "hour_start",
     "is_json_object",
     "iso_instant",
-    "item_to_json",
     "lenient_long",
     "message_text",
     "parse_item",

@@ -9,14 +9,16 @@ column, and only rows flagged there pay for a second, validating pass.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType, VariantType
 
 from trendfeed.schemas import ITEM_SCHEMA
 
 _CORRUPT = "_corrupt_record"
-_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT}
+_PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 
 _ITEM_PARSE_SCHEMA = StructType(list(ITEM_SCHEMA.fields) + [StructField(_CORRUPT, StringType())])
 _RESPONSE_PARSE_SCHEMA = StructType(
@@ -28,24 +30,37 @@ _RESPONSE_PARSE_SCHEMA = StructType(
 _JSON_BLANKS = " \t\r\n"
 
 
-def ends_as_object(text: Column) -> Column:
-    """True when the text's last non-blank character closes an object. The JSON
-    reader stops after the first complete value, so this is what rejects text that
-    continues after an object, such as '{"id":"a"} x'."""
+def _ends_as_object(text: Column) -> Column:
     return F.rtrim(text, F.lit(_JSON_BLANKS)).endswith("}")
 
 
+def _stands_alone(text: Column) -> Column:
+    """True when nothing follows the text's first JSON value. JSON readers stop after one
+    complete value, so '{"id":"a"} x' reads as an object; inside an array and inside an
+    object, whatever follows is a syntax error or a second entry."""
+    as_element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    as_value = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))))
+    return F.coalesce((as_element == 1) & (as_value == 1), F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text is one complete JSON object, false otherwise (NULL for NULL)."""
-    return F.json_object_keys(text).isNotNull() & ends_as_object(text)
+    return _ends_as_object(text) & F.json_object_keys(text).isNotNull() & _stands_alone(text)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _permissive(text: Column, schema: StructType) -> Column:
-    parsed = F.from_json(text, schema, _PERMISSIVE)
     # A corrupt flag comes from either a syntax error (drop everything) or a leaf of the
-    # wrong type (keep the partial result); only flagged rows are validated again.
-    keep = ends_as_object(text) & (parsed[_CORRUPT].isNull() | is_json_object(text))
-    return F.when(keep, parsed.dropFields(_CORRUPT))
+    # wrong type (keep the partial result); only flagged rows are validated in full.
+    def checked(parsed: Column) -> Column:
+        valid = F.when(parsed[_CORRUPT].isNull(), _stands_alone(text)).otherwise(is_json_object(text))
+        return F.when(_ends_as_object(text) & valid, parsed.dropFields(_CORRUPT))
+
+    return _once(F.from_json(text, schema, _PERMISSIVE), checked)
 
 
 def parse_item(text: Column) -> Column:
@@ -72,11 +87,23 @@ def response_items(body: Column) -> Column:
     """The ``items`` array of a response body, one JSON text per element.
 
     NULL when the body does not parse, is not an object, or its ``items`` is absent,
-    JSON null or not an array. A JSON null element stays a NULL element.
+    JSON null or not an array. A JSON null element stays a NULL element, and a string
+    element keeps its quotes.
     """
-    return parse_response(body)["items"]
+
+    def quoted(items: Column) -> Column:
+        # The parser gives a string element without its quotes, so a body that may hold one
+        # is read again with the elements' types.
+        typed = F.from_json(body, _TYPED_RESPONSE_SCHEMA)["items"]
+        is_string = F.transform(typed, lambda x: F.schema_of_variant(x) == "STRING")
+        again = F.transform(items, lambda x, i: F.when(F.get(is_string, i), F.to_json(F.get(typed, i))).otherwise(x))
+        suspect = F.exists(items, lambda x: ~x.startswith("{")) | body.contains('"{')
+        return F.when(suspect, again).otherwise(items)
+
+    return _once(parse_response(body)["items"], quoted)
 
 
+_TYPED_RESPONSE_SCHEMA = StructType([StructField("items", ArrayType(VariantType()))])
 _NESTED_RESPONSE_SCHEMA = StructType(
     [StructField("items", ArrayType(ITEM_SCHEMA)), StructField(_CORRUPT, StringType())]
 )
@@ -91,15 +118,13 @@ def response_item_structs(body: Column) -> Column:
     gets the same permissive treatment as a single item: a JSON null element stays
     NULL, and a non-object element gives a NULL struct.
     """
-    nested = F.from_json(body, _NESTED_RESPONSE_SCHEMA, _PERMISSIVE)
     per_element = F.transform(response_items(body), parse_item)
-    clean = nested[_CORRUPT].isNull() & ends_as_object(body)
-    return F.when(clean, nested["items"]).otherwise(per_element)
 
+    def checked(nested: Column) -> Column:
+        clean = nested[_CORRUPT].isNull() & _ends_as_object(body) & _stands_alone(body)
+        return F.when(clean, nested["items"]).otherwise(per_element)
 
-def item_to_json(item: Column) -> Column:
-    """UTF-8 bytes of an item's JSON text; the text already holds every field."""
-    return F.encode(item, "UTF-8")
+    return _once(F.from_json(body, _NESTED_RESPONSE_SCHEMA, _PERMISSIVE), checked)
 
 
 def top_level_values(text: Column) -> Column:

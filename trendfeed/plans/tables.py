@@ -1,39 +1,25 @@
-"""Loading the three stored tables of a folder.
-
-The saved responses and the topic dump hold large JSON texts, and parsing them is the
-CPU-heavy step of most jobs. When a table scans into fewer partitions than the cluster
-has cores (one Parquet row group cannot be split), the rows are hash-partitioned on the
-table's key before parsing so every core takes a share. With many input splits, as at
-large scale, nothing is added to the plan.
-"""
+"""Loading the three stored tables of a folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendfeed.sources.tables import read_chart_polls, read_messages, read_observations, table_path
+from trendfeed.sources.store import read_table
+from trendfeed.sources.tables import read_chart_polls, read_messages, table_path
 
 CHART_POLLS = "chart_polls"
 MESSAGES = "trend_messages"
 OBSERVATIONS = "trend_observations"
 
 
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` over all cores when its scan yields fewer
-    partitions than that; otherwise return it unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
 def polls(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_chart_polls(spark, table_path(base_dir, CHART_POLLS)), ["poll_id"])
+    return read_chart_polls(spark, table_path(base_dir, CHART_POLLS))
 
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_messages(spark, table_path(base_dir, MESSAGES)), ["partition", "offset"])
+    return read_messages(spark, table_path(base_dir, MESSAGES))
 
 
 def observations(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_observations(spark, table_path(base_dir, OBSERVATIONS))
+    """The stored observations; none before the first ingest."""
+    return read_table(spark, "parquet", path=table_path(base_dir, OBSERVATIONS))

@@ -25,7 +25,6 @@ OBSERVATION_FIELDS = [
 ]
 
 OBSERVATION_COLUMNS = [column for _, column, _, _ in OBSERVATION_FIELDS]
-COUNTER_COLUMNS = ["views", "likes", "comments"]
 DISPLAY_LABELS = {column: label for _, column, _, label in OBSERVATION_FIELDS}
 
 _SPARK_TYPES = {"string": StringType(), "bigint": LongType()}

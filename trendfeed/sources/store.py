@@ -6,6 +6,9 @@ append, as the ingest job's database sink does.
 
 from __future__ import annotations
 
+from py4j.java_gateway import is_instance_of
+from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,8 +16,8 @@ from pyspark.sql.types import StructType
 from trendfeed.schemas import OBSERVATION_SCHEMA
 
 _MISSING_CONDITIONS = {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND"}
-# Messages JDBC drivers give for a table that does not exist (Derby, PostgreSQL).
-_MISSING_JDBC_MARKERS = ("does not exist",)
+# SQL states for a table that does not exist: PostgreSQL, the SQL standard, Derby.
+_MISSING_SQL_STATES = {"42P01", "42S02", "42X05"}
 
 
 def _writer(df: DataFrame, fmt: str, options: dict[str, str] | None):
@@ -60,8 +63,12 @@ def write_table(
 def _is_missing_table(error: Exception) -> bool:
     if isinstance(error, AnalysisException) and error.getCondition() in _MISSING_CONDITIONS:
         return True
-    text = str(error)
-    return any(marker in text for marker in _MISSING_JDBC_MARKERS)
+    cause = error.java_exception if isinstance(error, Py4JJavaError) else None
+    while cause is not None:
+        if is_instance_of(SparkContext._gateway, cause, "java.sql.SQLException"):
+            return cause.getSQLState() in _MISSING_SQL_STATES
+        cause = cause.getCause()
+    return False
 
 
 def read_table(

@@ -17,6 +17,13 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_stream_path(base_dir: str, name: str) -> str:
+    """The same table as a pattern. A file stream takes a folder or a pattern but no single
+    file; the pattern matches the table whether it is one file or a folder of part files."""
+    path = table_path(base_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_chart_polls(spark: SparkSession, path: str) -> DataFrame:
     """Saved chart responses, one row per poll."""
     return spark.read.schema(CHART_POLLS_SCHEMA).parquet(path)

@@ -14,7 +14,7 @@ from trendfeed.plans.sql_fragments import OBSERVATION_LIST, PARSED_MESSAGES, REC
 from trendfeed.plans.tables import CHART_POLLS, MESSAGES
 from trendfeed.session import new_run_dir
 from trendfeed.sources.store import read_table
-from trendfeed.sources.tables import stream_chart_polls
+from trendfeed.sources.tables import stream_chart_polls, table_stream_path
 from trendfeed.sources.topic import read_topic
 from trendfeed.streaming import jobs
 from trendfeed.streaming.sinks import append_sink
@@ -22,17 +22,9 @@ from trendfeed.streaming.sinks import append_sink
 RUN_TO_END = {"availableNow": True}
 
 
-def topic_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The saved topic dump of a folder as a message stream.
-
-    A micro-batch of one Parquet file with one row group is read by one task, so each
-    batch is hash-partitioned on the message position over all cores before parsing
-    (a Kafka source gets the same spread from its ``minPartitions`` option).
-    """
-    stream = read_topic(
-        spark, folder=base_dir, file_glob=f"{MESSAGES}.parquet", max_files_per_trigger=max_files_per_trigger
-    )
-    return stream.repartition(spark.sparkContext.defaultParallelism, "partition", "offset")
+def topic_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The saved topic dump of a folder as a message stream."""
+    return read_topic(spark, folder=table_stream_path(base_dir, MESSAGES))
 
 
 def _run(query) -> None:
@@ -117,7 +109,7 @@ def quarantine_malformed_messages(spark: SparkSession, base_dir: str) -> DataFra
 def stream_publish_saved_responses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the selected items of the saved responses, read as a stream."""
     run = new_run_dir(spark, "stream_publish_saved_responses")
-    polls = stream_chart_polls(spark, base_dir, f"{CHART_POLLS}.parquet", max_files_per_trigger=1)
+    polls = stream_chart_polls(spark, table_stream_path(base_dir, CHART_POLLS))
     _run(jobs.start_publish_responses(polls, f"{run}/checkpoint", folder=f"{run}/topic", trigger=RUN_TO_END))
     published = spark.read.parquet(f"{run}/topic")
     return published.select("poll_id", "pos", F.col("value").cast("string").alias("value"))
