@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trendfeed.session import reliable_checkpoint
+
 DEPTH = 3
 MAX_BRANCHES = 50
 PURITY = 0.8
@@ -71,7 +73,10 @@ def template_verdicts(counts: DataFrame) -> DataFrame:
         merged = branches.join(nodes, node).select(
             *node, level, F.when(F.coalesce(variable, F.lit(False)), F.lit("*")).otherwise(F.col(level)).alias("_merged")
         )
-        tree = tree.join(merged, [*node, level]).withColumn(level, F.col("_merged")).drop("_merged")
+        # Each level reads the last one several times, so it starts from a written table.
+        tree = reliable_checkpoint(
+            tree.join(merged, [*node, level]).withColumn(level, F.col("_merged")).drop("_merged")
+        )
     judged = tree.groupBy("host", *levels).agg(
         ((F.sum("blocked") + 1) / (F.sum("labelled") + 2) >= PURITY).alias("rejected")
     )
