@@ -76,14 +76,15 @@ def start_dedup_ingest(
 ) -> StreamingQuery:
     """Ingest while dropping producer retries: rows with the same value bytes and the
     same create time are one message. The dedup key is the value's SHA-256 digest and
-    the timestamp, and the watermark bounds how long keys are kept."""
-    keyed = (
-        messages.where(F.col("value").isNotNull())
-        .withColumn("_digest", F.sha2(F.col("value"), 256))
+    the timestamp, and the watermark bounds how long keys are kept. Messages are parsed
+    first, so the shuffle carries their columns and not their bodies."""
+    keyed = messages.where(F.col("value").isNotNull()).withColumn("_digest", F.sha2(F.col("value"), 256))
+    rows = (
+        ingest.ingest_messages(keyed, ["timestamp", "_digest"])
         .withWatermark("timestamp", watermark)
         .dropDuplicates(["_digest", "timestamp"])
+        .drop("_digest")
     )
-    rows = ingest.ingest_messages(keyed, ["timestamp"])
     writer = rows.writeStream.format("parquet").option("path", path).outputMode("append")
     return _start(writer, checkpoint, trigger, None)
 
@@ -319,20 +320,16 @@ def start_incremental_topk(
 
     Batch ``n`` merges its rows with the top rows written by batch ``n - 1`` and
     writes the new top rows to its own folder, so only ``limit`` rows are carried and a
-    replayed batch recomputes the same result.
+    replayed batch recomputes the same result. If the previous batch's rows are gone, the
+    query fails rather than start afresh.
     """
     spark = messages.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = ingest.ingest_messages(batch)
         if batch_id > 0:
-            previous_path = f"{path}/{BATCH_COLUMN}={batch_id - 1}"
-            try:
-                previous = spark.read.parquet(previous_path).select(*OBSERVATION_COLUMNS)
-                rows = rows.unionByName(previous)
-            except AnalysisException as error:
-                if error.getCondition() != "PATH_NOT_FOUND":
-                    raise
+            previous = spark.read.parquet(f"{path}/{BATCH_COLUMN}={batch_id - 1}")
+            rows = rows.unionByName(previous.select(*OBSERVATION_COLUMNS))
         batch_folder_sink(path)(reports.latest(rows, limit).coalesce(1), batch_id)
 
     writer = messages.writeStream.foreachBatch(write).outputMode("append")
