@@ -164,7 +164,7 @@ def test_windowed_views_and_dedup(spark, scratch):
     views, dedup = os.path.join(scratch, "views"), os.path.join(scratch, "dedup")
     stream = _stream(spark, topic)
     assert _run(jobs.start_windowed_views(stream, views, os.path.join(scratch, "ck1"), RUN)) is None
-    got = {(r.window_start, r.video_id): (r.messages, r.max_views) for r in jobs.read_windowed_views(spark, views).collect()}
+    got = {(r.window_start, r.video_id): (r.messages, r.max_views) for r in jobs.read_windowed_views(spark, views, os.path.join(scratch, "ck1")).collect()}
     assert got[(dt.datetime(2026, 3, 1, 1), "a")] == (3, 30)
     assert _run(jobs.start_dedup_ingest(_stream(spark, topic), dedup, os.path.join(scratch, "ck2"), RUN)) is None
     assert spark.read.parquet(dedup).count() == len(rows) - 2  # the retry and the NULL value
@@ -234,15 +234,38 @@ def test_publish_saved_responses_restart_neither_loses_nor_repeats(spark, scratc
     assert published == selected and max(published.values()) == 1
 
 
-def test_windowed_log_compaction_keeps_the_result(spark, scratch):
+def test_finished_windows_are_appended_once_and_open_ones_added(spark, scratch):
+    topic, batches = _files(spark, scratch)
+    table, checkpoint = os.path.join(scratch, "windows"), os.path.join(scratch, "ck")
+    _stage(spark, topic, batches, 2)
+    assert _run(jobs.start_windowed_views(_stream(spark, topic), table, checkpoint, RUN)) is None
+    assert spark.read.schema(jobs.WINDOWED_VIEWS_SCHEMA).parquet(table).count() == 0
+    ten_days = 10 * 24 * 60
+    _stage(spark, topic, batches + [[_message("d", ten_days, 1, offset=8)]], 4, start=2)
+    assert _run(jobs.start_windowed_views(_stream(spark, topic), table, checkpoint, RUN)) is None
+    day = dt.datetime(2026, 3, 1)
+    finished = [
+        (day, None, 1, None), (day, "a", 2, 99), (day, "b", 1, 5), (day, "c", 1, 7),
+        (day + dt.timedelta(hours=1), "a", 2, 30), (day + dt.timedelta(hours=3), "b", 1, 6),
+    ]
+    assert bag(spark.read.parquet(table).collect()) == bag(finished)
+    still_open = (day + dt.timedelta(days=10), "d", 1, 1)
+    views = jobs.read_windowed_views(spark, table, checkpoint).collect()
+    assert bag(views) == bag([*finished[1:], still_open])
+    hours = {r.window_start: (r.window_end, r.messages, r.videos) for r in jobs.read_hourly_counts(spark, table, checkpoint).collect()}
+    assert hours[day] == (day + dt.timedelta(hours=1), 5, 3)
+    assert hours[still_open[0]] == (still_open[0] + dt.timedelta(hours=1), 1, 1)
+    assert len(hours) == 4
+
+
+def test_replayed_compaction_reads_older_bases_only(spark, scratch):
     topic, batches = _files(spark, scratch)
     _stage(spark, topic, batches, 3)
-    plain, compacted = os.path.join(scratch, "plain"), os.path.join(scratch, "compacted")
-    assert _run(jobs.start_windowed_views(_stream(spark, topic), plain, os.path.join(scratch, "ck1"), RUN, compact_every=0)) is None
-    assert _run(jobs.start_windowed_views(_stream(spark, topic), compacted, os.path.join(scratch, "ck2"), RUN, compact_every=2)) is None
-    assert os.path.isdir(os.path.join(compacted, "_base", "base_id=1"))
-    assert bag(jobs.read_windowed_views(spark, plain).collect()) == bag(jobs.read_windowed_views(spark, compacted).collect())
-    hourly = os.path.join(scratch, "hourly")
-    assert _run(jobs.start_hourly_counts(_stream(spark, topic), hourly, os.path.join(scratch, "ck3"), RUN, compact_every=1)) is None
-    everything = spark.read.parquet(os.path.join(topic, "*"))
-    assert jobs.read_hourly_counts(spark, hourly).agg(F.sum("messages")).first()[0] == everything.count()
+    path = os.path.join(scratch, "snapshot")
+    assert _run(jobs.start_snapshot_upsert(_stream(spark, topic), path, os.path.join(scratch, "ck"), RUN, 1)) is None
+
+    def read(**upto):
+        return {f.split(path)[1].rpartition("/")[0] for f in jobs._snapshot_parts(spark, path, **upto).inputFiles()}
+
+    assert read() == {"/_base/base_id=2"}
+    assert read(batch_id=2) == {"/_base/base_id=1", "/batch_id=2"}

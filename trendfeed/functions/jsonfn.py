@@ -75,32 +75,35 @@ def parse_item(text: Column) -> Column:
 
 
 def parse_response(body: Column) -> Column:
-    """A response body parsed to a struct with one field, ``items``.
+    """A response body parsed to a struct with one field, ``items``: the array's elements,
+    each as its JSON text.
 
     The struct is NULL exactly when the body is not one complete JSON object, so the
-    validity of a large body is learnt from the same parse that reads its items.
+    validity of a large body is learnt from the same parse that reads its items. A JSON null
+    element stays a NULL element, and a string element keeps its quotes.
     """
-    return _permissive(body, _RESPONSE_PARSE_SCHEMA)
 
-
-def response_items(body: Column) -> Column:
-    """The ``items`` array of a response body, one JSON text per element.
-
-    NULL when the body does not parse, is not an object, or its ``items`` is absent,
-    JSON null or not an array. A JSON null element stays a NULL element, and a string
-    element keeps its quotes.
-    """
-
-    def quoted(items: Column) -> Column:
+    def quoted(parsed: Column) -> Column:
         # The parser gives a string element without its quotes, so a body that may hold one
         # is read again with the elements' types.
+        items = parsed["items"]
         typed = F.from_json(body, _TYPED_RESPONSE_SCHEMA)["items"]
         is_string = F.transform(typed, lambda x: F.schema_of_variant(x) == "STRING")
         again = F.transform(items, lambda x, i: F.when(F.get(is_string, i), F.to_json(F.get(typed, i))).otherwise(x))
         suspect = F.exists(items, lambda x: ~x.startswith("{")) | body.contains('"{')
-        return F.when(suspect, again).otherwise(items)
+        return F.when(suspect, parsed.withField("items", again)).otherwise(parsed)
+
+    return _once(_permissive(body, _RESPONSE_PARSE_SCHEMA), quoted)
+
 
-    return _once(parse_response(body)["items"], quoted)
+def response_items(body: Column) -> Column:
+    """The ``items`` array of a response body, one JSON text per element (see
+    :func:`parse_response`).
+
+    NULL when the body does not parse, is not an object, or its ``items`` is absent,
+    JSON null or not an array.
+    """
+    return parse_response(body)["items"]
 
 
 _TYPED_RESPONSE_SCHEMA = StructType([StructField("items", ArrayType(VariantType()))])
@@ -130,3 +133,16 @@ def response_item_structs(body: Column) -> Column:
 def top_level_values(text: Column) -> Column:
     """Map from each top-level key of a JSON object to its value as JSON text."""
     return F.from_json(text, MapType(StringType(), StringType()))
+
+
+# A string value that may hold the text of an object: it starts with a brace or an escape.
+_OBJECT_IN_STRING = r':\s*"\s*[{\\]'
+
+
+def top_level_strings(text: Column) -> Column:
+    """The keys of a JSON object whose value is a string that may read as an object. Only
+    texts that can hold one are parsed again with the values' types."""
+    typed = F.map_entries(F.from_json(text, MapType(StringType(), VariantType())))
+    strings = F.filter(typed, lambda entry: F.schema_of_variant(entry["value"]) == "STRING")
+    found = F.when(text.rlike(_OBJECT_IN_STRING), F.transform(strings, lambda entry: entry["key"]))
+    return F.coalesce(found, F.array().cast("array<string>"))

@@ -12,12 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendfeed.functions import hour_start, iso_instant, utc_date
+from trendfeed.functions import hour_start, iso_instant, response_items, utc_date
 from trendfeed.operators.ordering import number_within
 from trendfeed.operators.responses import (
     DEFAULT_CHART,
     chart_polls,
-    explode_items,
     parsed_chart_items,
     succeeded,
 )
@@ -203,25 +202,18 @@ def region_overlap(polls: DataFrame, chart: str = DEFAULT_CHART) -> DataFrame:
 def daily_summary(polls: DataFrame) -> DataFrame:
     """Polling health per region and UTC day: polls, failed polls, items received and
     distinct videos charted (any chart). Bodies are parsed for successful polls only."""
-    ok = succeeded()
-    per_day = polls.groupBy("region_code", utc_date(F.col("polled_at")).alias("day")).agg(
-        F.count(F.lit(1)).alias("polls"),
-        F.sum(F.when(ok, 0).otherwise(1)).cast("bigint").alias("failed"),
-    )
-    items = explode_items(polls.where(ok), ["region_code", "polled_at"]).select(
+    ok = F.coalesce(succeeded(), F.lit(False))
+    rows = polls.select(
         "region_code",
         utc_date(F.col("polled_at")).alias("day"),
-        F.get_json_object("item", "$.id").alias("video_id"),
-    )
-    per_day_items = items.groupBy("region_code", "day").agg(
-        F.count(F.lit(1)).alias("items"), F.countDistinct("video_id").alias("videos")
-    )
-    joined = per_day.join(per_day_items, ["region_code", "day"], "left")
-    return joined.select(
-        "region_code",
-        "day",
-        "polls",
-        "failed",
-        F.coalesce(F.col("items"), F.lit(0)).cast("bigint").alias("items"),
-        F.coalesce(F.col("videos"), F.lit(0)).cast("bigint").alias("videos"),
+        ok.alias("_ok"),
+        # A poll without items keeps one row, with a NULL position.
+        F.posexplode_outer(F.when(ok, response_items(F.col("body")))).alias("_pos", "_item"),
+    )
+    first_row = F.coalesce(F.col("_pos"), F.lit(0)) == 0
+    return rows.groupBy("region_code", "day").agg(
+        F.count_if(first_row).alias("polls"),
+        F.count_if(first_row & ~F.col("_ok")).alias("failed"),
+        F.count("_pos").alias("items"),
+        F.countDistinct(F.get_json_object("_item", "$.id")).alias("videos"),
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trendfeed.functions import iso_instant, published_form, utc_date
 from trendfeed.operators.ordering import global_positions
 from trendfeed.schemas import OBSERVATION_COLUMNS
+from trendfeed.session import reliable_checkpoint
 
 TOP_VIDEOS = 20
 
@@ -52,6 +53,8 @@ def channel_leaderboard(observations: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_peak"), F.lit(0)).cast("bigint").alias("total_peak_views"),
         F.sum("_rows").cast("bigint").alias("observations"),
     )
+    # Read for the ranks and again for the result.
+    per_channel = reliable_checkpoint(per_channel)
     # rank(t) = 1 + channels with a greater total: a running count over distinct totals.
     totals = per_channel.groupBy("total_peak_views").agg(F.count(F.lit(1)).alias("_channels"))
     ranked = global_positions(

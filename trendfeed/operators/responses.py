@@ -117,8 +117,9 @@ def _bad_item(element: Column) -> Column:
     return ~F.coalesce(id_type == F.lit("STRING"), F.lit(False))
 
 
-def validate_responses(polls: DataFrame) -> DataFrame:
-    """Label every poll with its first problem and its item count.
+def validate_responses(polls: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Label every poll with its first problem and its item count, beside its ``keep``
+    columns.
 
     ``items`` is the number of elements when the body's ``items`` is an array, else
     NULL. ``problem`` is one of :data:`PROBLEMS`, checked in that order.
@@ -128,6 +129,7 @@ def validate_responses(polls: DataFrame) -> DataFrame:
         "region_code",
         "status",
         "max_results",
+        F.struct(*(keep or [F.lit(None)])).alias("_kept"),
         parse_response(F.col("body")).alias("_parsed"),
     )
     array = F.col("_parsed")["items"]
@@ -147,4 +149,5 @@ def validate_responses(polls: DataFrame) -> DataFrame:
         "status",
         F.when(array.isNotNull(), F.size(array)).cast("int").alias("items"),
         problem.alias("problem"),
+        *[F.col("_kept")[name].alias(name) for name in keep or []],
     )

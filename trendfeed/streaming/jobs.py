@@ -8,7 +8,6 @@ DataFrame and returns the :class:`StreamingQuery`; callers choose the trigger. T
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,14 +21,15 @@ from trendfeed.streaming.sinks import (
     BatchSink,
     batch_folder_sink,
     guarded,
-    latest_per_key,
+    numbered_folders,
     read_batches,
 )
 
 # Late messages arrive up to a few days behind; watermarks must not be tighter.
 DEFAULT_WATERMARK = "4 days"
 WINDOW = "1 hour"
-# Batch-folder logs are compacted into a base folder every this many micro-batches.
+WINDOWED_VIEWS_SCHEMA = "window_start timestamp, video_id string, messages long, max_views long"
+# The video snapshot is compacted into a base folder every this many micro-batches.
 DEFAULT_COMPACT_EVERY = 20
 SNAPSHOT_BASE = "_base"
 BASE_COLUMN = "base_id"
@@ -89,101 +89,63 @@ def start_dedup_ingest(
     return _start(writer, checkpoint, trigger, None)
 
 
-def _update_log_writer(spark: SparkSession, path: str, keys: list[str], values: list[str], compact_every: int):
-    """foreachBatch writer of an update log: each batch's changed rows go to its own
-    batch folder, and every ``compact_every`` batches the latest row per key so far is
-    written as a base (keeping each row's batch id, so later batches still win)."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch_folder_sink(path)(batch, batch_id)
-        if _due(batch_id, compact_every):
-            parts = _log_parts(spark, path, upto=batch_id)
-            latest = parts.groupBy(*keys).agg(F.max(F.struct(BATCH_COLUMN, *values)).alias("_latest"))
-            rows = latest.select(*keys, *[F.col("_latest")[c].alias(c) for c in [BATCH_COLUMN, *values]])
-            _write_base(rows, path, batch_id)
-
-    return write
-
-
-def _windowed_counts(messages: DataFrame, watermark: str) -> DataFrame:
-    parsed = ingest.with_item(messages, ["timestamp"]).select(
-        "timestamp",
-        F.col(ingest.ITEM)["id"].alias("video_id"),
-        F.col(ingest.ITEM)["statistics"]["viewCount"].alias("_view_text"),
-    )
-    return parsed.withWatermark("timestamp", watermark)
-
-
-def start_hourly_counts(
+def start_windowed_views(
     messages: DataFrame,
     path: str,
     checkpoint: str,
     trigger: dict | None = None,
     watermark: str = DEFAULT_WATERMARK,
-    compact_every: int = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Messages per (hour of message time, video id), state bounded by the watermark.
+    """Message count and highest views per (hour of message time, video id).
 
-    Each micro-batch writes the windows it changed to its own batch folder; a window is
-    final once the watermark passes its end. :func:`read_hourly_counts` folds the log.
+    A window is finished once the watermark passes its end. It is then appended to the
+    Parquet table at ``path``, exactly once, and leaves the query's state. The readers below
+    add the windows still open.
     """
-    counts = (
-        _windowed_counts(messages, watermark)
+    parsed = ingest.with_item(messages, ["timestamp"]).select(
+        "timestamp",
+        F.col(ingest.ITEM)["id"].alias("video_id"),
+        lenient_long(F.col(ingest.ITEM)["statistics"]["viewCount"]).alias("views"),
+    )
+    windows = (
+        parsed.withWatermark("timestamp", watermark)
         .groupBy(F.window("timestamp", WINDOW).alias("window"), "video_id")
-        .agg(F.count(F.lit(1)).alias("messages"))
-        .select(F.col("window")["start"].alias("window_start"), "video_id", "messages")
+        .agg(F.count(F.lit(1)).alias("messages"), F.max("views").alias("max_views"))
+        .select(F.col("window")["start"].alias("window_start"), "video_id", "messages", "max_views")
     )
-    writer = counts.writeStream.foreachBatch(
-        _update_log_writer(messages.sparkSession, path, ["window_start", "video_id"], ["messages"], compact_every)
-    ).outputMode("update")
-    return _start(writer, checkpoint, trigger, None)
+    return start_copy(windows, path, checkpoint, trigger)
 
 
-def read_hourly_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Messages and distinct videos per hour window from the hourly-count log."""
-    latest = latest_per_key(_log_parts(spark, path), ["window_start", "video_id"], ["messages"])
-    per_window = latest.groupBy("window_start").agg(
-        F.sum("messages").cast("bigint").alias("messages"),
-        F.count("video_id").alias("videos"),
+def _read_windows(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
+    """Finished windows from their table, open ones from the query's state.
+
+    While the query runs, a window may have just finished and be in both. Both values only
+    grow, so the greatest ones are the latest.
+    """
+    finished = spark.read.schema(WINDOWED_VIEWS_SCHEMA).parquet(path)
+    # The state names its values after the aggregate functions.
+    still_open = spark.read.format("statestore").load(checkpoint).select(
+        "key.window.start", "key.video_id", "value.count", "value.max"
     )
-    return per_window.select(
-        "window_start",
-        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-        "messages",
-        "videos",
+    return (
+        finished.union(still_open)
+        .groupBy("window_start", "video_id")
+        .agg(F.max("messages").alias("messages"), F.max("max_views").alias("max_views"))
     )
 
 
-def start_windowed_views(
-    messages: DataFrame,
-    path: str,
-    checkpoint: str,
-    trigger: dict | None = None,
-    watermark: str = DEFAULT_WATERMARK,
-    compact_every: int = DEFAULT_COMPACT_EVERY,
-) -> StreamingQuery:
-    """Each video's message count and highest views per hour of message time."""
-    stats = (
-        _windowed_counts(messages, watermark)
-        .where(F.col("video_id").isNotNull())
-        .groupBy(F.window("timestamp", WINDOW).alias("window"), "video_id")
-        .agg(
-            F.count(F.lit(1)).alias("messages"),
-            F.max(lenient_long(F.col("_view_text"))).alias("max_views"),
-        )
-        .select(F.col("window")["start"].alias("window_start"), "video_id", "messages", "max_views")
-    )
-    writer = stats.writeStream.foreachBatch(
-        _update_log_writer(
-            messages.sparkSession, path, ["window_start", "video_id"], ["messages", "max_views"], compact_every
-        )
-    ).outputMode("update")
-    return _start(writer, checkpoint, trigger, None)
+def read_windowed_views(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
+    """Each video's message count and highest views per hour, open hours included."""
+    return _read_windows(spark, path, checkpoint).where(F.col("video_id").isNotNull())
 
 
-def read_windowed_views(spark: SparkSession, path: str) -> DataFrame:
-    """Each video's message count and highest views per hour, from the update log."""
-    return latest_per_key(_log_parts(spark, path), ["window_start", "video_id"], ["messages", "max_views"])
+def read_hourly_counts(spark: SparkSession, path: str, checkpoint: str) -> DataFrame:
+    """Messages and distinct videos per hour, open hours and unreadable messages included."""
+    per_window = _read_windows(spark, path, checkpoint).groupBy("window_start").agg(
+        F.sum("messages").alias("messages"), F.count("video_id").alias("videos")
+    )
+    window_end = F.col("window_start") + F.expr(f"INTERVAL {WINDOW}")
+    return per_window.select("window_start", window_end.alias("window_end"), "messages", "videos")
 
 
 def _snapshot_rows(batch: DataFrame) -> DataFrame:
@@ -214,32 +176,16 @@ def _merge_snapshot_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def _log_parts(spark: SparkSession, path: str, upto: int | None = None) -> DataFrame:
-    """The latest compacted base of a batch-folder log (if any) plus the batch folders
-    written after it, up to batch ``upto``, with their ``batch_id`` column."""
-    base_id = None
-    try:
-        bases = spark.read.parquet(f"{path}/{SNAPSHOT_BASE}")
-        if upto is not None:
-            bases = bases.where(F.col(BASE_COLUMN) <= upto)
-        # One scalar: the id of the newest base.
-        base_id = bases.select(BASE_COLUMN).distinct().agg(F.max(BASE_COLUMN)).first()[0]
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-    batches = read_batches(spark, path)
-    if base_id is not None:
-        batches = batches.where(F.col(BATCH_COLUMN) > F.lit(base_id))
-    if upto is not None:
-        batches = batches.where(F.col(BATCH_COLUMN) <= upto)
-    if base_id is None:
-        return batches
-    base = spark.read.parquet(f"{path}/{SNAPSHOT_BASE}/{BASE_COLUMN}={base_id}")
-    return base.unionByName(batches.select(*base.columns))
-
-
-def _write_base(rows: DataFrame, path: str, batch_id: int) -> None:
-    rows.write.mode("overwrite").parquet(f"{path}/{SNAPSHOT_BASE}/{BASE_COLUMN}={batch_id}")
+def _snapshot_parts(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
+    """The rows of the newest base and of the batches after it. With ``batch_id``, those
+    that this batch's own base is made from: older bases, and batches up to it."""
+    bases = numbered_folders(spark, f"{path}/{SNAPSHOT_BASE}", BASE_COLUMN, "_SUCCESS")
+    base = max((n for n in bases if batch_id is None or n < batch_id), default=-1)
+    batches = numbered_folders(spark, path, BATCH_COLUMN)
+    folders = [f"{path}/{BATCH_COLUMN}={n}" for n in batches if n > base and (batch_id is None or n <= batch_id)]
+    if base >= 0:
+        folders.append(f"{path}/{SNAPSHOT_BASE}/{BASE_COLUMN}={base}")
+    return spark.read.parquet(*folders)
 
 
 def _due(batch_id: int, compact_every: int) -> bool:
@@ -264,15 +210,15 @@ def start_snapshot_upsert(
 
     Every ``compact_every`` batches the table so far is merged into a base folder
     (``_base/base_id=<n>``), so reads touch one base and the batches after it rather
-    than every batch ever written. A replayed batch rewrites the same base.
+    than every batch ever written. A replayed batch rewrites the same base from older ones.
     """
     spark = messages.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch_folder_sink(path)(_snapshot_rows(batch), batch_id)
         if _due(batch_id, compact_every):
-            merged = _merge_snapshot_rows(_log_parts(spark, path, upto=batch_id))
-            _write_base(merged.withColumn(BATCH_COLUMN, F.lit(batch_id)), path, batch_id)
+            merged = _merge_snapshot_rows(_snapshot_parts(spark, path, batch_id))
+            merged.write.mode("overwrite").parquet(f"{path}/{SNAPSHOT_BASE}/{BASE_COLUMN}={batch_id}")
 
     writer = messages.writeStream.foreachBatch(write).outputMode("append")
     return _start(writer, checkpoint, trigger, None)
@@ -281,7 +227,7 @@ def start_snapshot_upsert(
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The video table: one row per video merged over the latest base and the batch
     folders written after it."""
-    merged = _merge_snapshot_rows(_log_parts(spark, path))
+    merged = _merge_snapshot_rows(_snapshot_parts(spark, path))
     newest = F.col("newest")
     return merged.select(
         "video_id",
@@ -338,10 +284,8 @@ def start_incremental_topk(
 
 def read_current_topk(spark: SparkSession, path: str) -> DataFrame:
     """The top rows written by the latest batch; only that batch's folder is read."""
-    batches = read_batches(spark, path)
-    # One scalar: the newest batch id, read from the folder names.
-    last = batches.select(BATCH_COLUMN).distinct().agg(F.max(BATCH_COLUMN)).first()[0]
-    return batches.where(F.col(BATCH_COLUMN) == F.lit(last)).select(*OBSERVATION_COLUMNS)
+    newest = max(numbered_folders(spark, path, BATCH_COLUMN, "part-*"))
+    return spark.read.parquet(f"{path}/{BATCH_COLUMN}={newest}").select(*OBSERVATION_COLUMNS)
 
 
 def is_malformed(value: Column) -> Column:

@@ -63,15 +63,15 @@ def stream_dedup_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
 def hourly_message_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages and distinct videos per hour of message time."""
     run = new_run_dir(spark, "hourly_message_counts")
-    _run(jobs.start_hourly_counts(topic_stream(spark, base_dir), f"{run}/log", f"{run}/checkpoint", RUN_TO_END))
-    return jobs.read_hourly_counts(spark, f"{run}/log")
+    _run(jobs.start_windowed_views(topic_stream(spark, base_dir), f"{run}/out", f"{run}/checkpoint", RUN_TO_END))
+    return jobs.read_hourly_counts(spark, f"{run}/out", f"{run}/checkpoint")
 
 
 def stream_windowed_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each video's messages and highest views per hour of message time."""
     run = new_run_dir(spark, "stream_windowed_views")
-    _run(jobs.start_windowed_views(topic_stream(spark, base_dir), f"{run}/log", f"{run}/checkpoint", RUN_TO_END))
-    return jobs.read_windowed_views(spark, f"{run}/log")
+    _run(jobs.start_windowed_views(topic_stream(spark, base_dir), f"{run}/out", f"{run}/checkpoint", RUN_TO_END))
+    return jobs.read_windowed_views(spark, f"{run}/out", f"{run}/checkpoint")
 
 
 def video_snapshot_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
