@@ -42,6 +42,27 @@ def test_jdbc_append_twice_doubles_rows_and_keeps_types(spark):
     assert bag(back.collect()) == once + once
 
 
+def test_database_sorts_and_cuts_the_dashboard_page(spark):
+    options = _derby()
+    assert reports.latest_in_database(spark, options).count() == 0
+    source = observations(spark, data_dir("odd"))
+    # Derby can't sort the text type that Spark gives it, nor take NULLs for another one.
+    text = ["video_id", "title", "channel_title", "published_at"]
+    sortable = ", ".join(f"{name} VARCHAR(9999)" for name in text)
+    append_table(source.limit(0), "jdbc", options=options | {"createTableColumnTypes": sortable})
+    append_table(source.fillna("no text", text), "jdbc", options=options)
+    connection = spark._jvm.java.sql.DriverManager.getConnection(options["url"])
+    for name in text:
+        connection.createStatement().execute(
+            f'UPDATE trend_observations SET "{name}" = NULL WHERE "{name}" = \'no text\''
+        )
+    connection.close()
+    page = reports.latest_in_database(spark, options, limit=50)
+    assert page.collect() == reports.latest(source, 50).collect()
+    read = page._jdf.queryExecution().analyzed().toString()
+    assert "FETCH FIRST 50 ROWS ONLY" in read
+
+
 def test_missing_table_reads_empty_and_has_no_data(spark, scratch):
     missing = os.path.join(scratch, "never-written")
     table = read_table(spark, "parquet", path=missing)

@@ -9,28 +9,34 @@ full sort or shuffle of the table happens.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from trendfeed.functions import iso_instant
 from trendfeed.operators.ordering import global_positions
-from trendfeed.schemas import DISPLAY_LABELS, OBSERVATION_COLUMNS
+from trendfeed.schemas import DISPLAY_LABELS, OBSERVATION_COLUMNS, OBSERVATION_SCHEMA
+from trendfeed.sources.store import read_table
 
 DEFAULT_LIMIT = 20
 
 
+# Publication text descending with NULLs first, then fixed tie-breakers so that equal dates
+# always come out in the same order.
+_RECENCY = {
+    "published_at": "desc_nulls_first",
+    "video_id": "asc_nulls_last",
+    "views": "desc_nulls_last",
+    "likes": "desc_nulls_last",
+    "comments": "desc_nulls_last",
+    "title": "asc_nulls_last",
+    "channel_title": "asc_nulls_last",
+}
+
+
 def recency_order() -> list[Column]:
-    """Publication text descending with NULLs first, then fixed tie-breakers so that
-    equal dates always come out in the same order."""
-    return [
-        F.col("published_at").desc_nulls_first(),
-        F.col("video_id").asc_nulls_last(),
-        F.col("views").desc_nulls_last(),
-        F.col("likes").desc_nulls_last(),
-        F.col("comments").desc_nulls_last(),
-        F.col("title").asc_nulls_last(),
-        F.col("channel_title").asc_nulls_last(),
-    ]
+    """The dashboard's order."""
+    return [getattr(F.col(name), direction)() for name, direction in _RECENCY.items()]
 
 
 def _check_limit(limit: int) -> int:
@@ -44,6 +50,28 @@ def latest(observations: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
     return observations.select(*OBSERVATION_COLUMNS).orderBy(*recency_order()).limit(_check_limit(limit))
 
 
+def latest_in_database(
+    spark: SparkSession, options: dict[str, str], limit: int = DEFAULT_LIMIT, collation: str = ""
+) -> DataFrame:
+    """:func:`latest` over a JDBC table, sorted and cut by the database, so that only
+    ``limit`` rows reach Spark. A table not created yet gives no rows.
+
+    Text must compare by code point. Where the database's own order differs, name one that
+    does, such as ``COLLATE "C"`` in PostgreSQL.
+    """
+    text = {field.name for field in OBSERVATION_SCHEMA.fields if field.dataType == StringType()}
+    order = ", ".join(
+        f'"{name}" {collation if name in text else ""} {direction.replace("_", " ")}'
+        for name, direction in _RECENCY.items()
+    )
+    columns = ", ".join(f'"{name}"' for name in OBSERVATION_COLUMNS)
+    page = (
+        f"(SELECT {columns} FROM {options['dbtable']} ORDER BY {order} "
+        f"FETCH FIRST {_check_limit(limit)} ROWS ONLY) page"
+    )
+    return latest(read_table(spark, "jdbc", options={**options, "dbtable": page}), limit)
+
+
 def by_recency(observations: DataFrame) -> DataFrame:
     """Every observation with its 1-based ``position`` in dashboard order.
 
