@@ -89,6 +89,17 @@ def test_near_duplicate_classes(rows, documents, empty, monkeypatch, block):
     assert near_dedup.near_duplicates(empty).collect() == []
 
 
+def test_near_copies_among_thousands_of_templated_documents(spark):
+    # Made-up pages: each has half of the words of one pool, so any two are alike to a third.
+    # The last 500 are copies with nine words changed, at a similarity of 0.835.
+    rng = random.Random(9)
+    pages = [rng.sample(range(200), 100) for _ in range(8000)]
+    pages += [page[9:] + [1000 + i for i in range(9)] for page in pages[:500]]
+    table = spark.createDataFrame([(i, " ".join(map(str, p))) for i, p in enumerate(pages)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(table, shingle_words=1).collect()}
+    assert found == {i: i - 8000 if i >= 8000 else i for i in range(8500)}
+
+
 def test_one_document_of_a_class_stays(documents):
     kept = near_dedup.without_near_duplicates(documents)
     assert kept.columns == documents.columns

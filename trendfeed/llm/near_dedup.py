@@ -3,16 +3,16 @@
 1. Every document's distinct shingles get a circulant MinHash signature. One fixed
    permutation spreads the shingles, and a second one, shifted by one place per coordinate,
    gives all coordinates. Rows of coordinates form bands.
-2. Documents with equal shingle sets are one node from here on. Nodes that share at least
-   two band values with the least node of a bucket form candidate groups. The least node is
-   an aggregate, so pairs within a bucket are never listed.
+2. Documents with equal shingle sets are one node from here on. Nodes that share a band
+   value are a bucket, and buckets that share a node form a candidate group. A bucket is held
+   together by edges to its least node, so pairs within it are never listed.
 3. The texts of each candidate group meet in one task, where links are confirmed on full
    sets. A group of over ``BLOCK_DOCUMENTS`` nodes is dealt into blocks, and every two
    blocks meet, so that no link is lost and no task holds more than two blocks.
 4. Connected components of the confirmed links are the classes.
 
 Words are runs of characters other than ASCII blanks, with A-Z lower-cased. With 48 bands of
-6 rows, a pair at similarity 0.8 shares fewer than two bands with a chance of 1 in 100,000.
+6 rows, a pair at similarity 0.8 shares no band with a chance of 1 in 2,000,000.
 """
 
 from __future__ import annotations
@@ -99,12 +99,12 @@ def _described(documents: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _candidate_edges(described: DataFrame) -> DataFrame:
-    """Edges between each node and the least node of at least two of its buckets."""
+    """Edges between each node and the least node of each of its buckets."""
     nodes = described.where("node is not null").groupBy("node").agg(F.first("bands").alias("bands"))
     entries = nodes.select("node", F.explode("bands").alias("band"))
     buckets = entries.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("members"))
     pairs = entries.join(buckets.where("members > 1").select("band", "hub"), "band").where("node <> hub")
-    return pairs.groupBy("node", "hub").count().where("count > 1").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    return pairs.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
 
 
 def _linked(codes: np.ndarray, first: np.ndarray, similarity: int) -> np.ndarray:
