@@ -130,6 +130,16 @@ def test_items_inside_documents(spark, rows, documents, empty):
     assert decontamination.contained_items(documents, table.limit(0)).collect() == []
 
 
+def test_items_shorter_than_a_shingle(spark):
+    texts = ["So the answer is Forty-two, they said", "forty two", "two forty and one", "forty", "is it forty", "two", None]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Forty two"), (2, "forty"), (3, "the answer is forty"), (4, "and one more")], "item_id int, text string")
+    found = decontamination.contained_items(table, items).collect()
+    expected = [(0, 1), (0, 2), (0, 3), (1, 1), (1, 2), (2, 2), (3, 2), (4, 2)]
+    assert sorted((r.doc_id, r.item_id) for r in found) == expected
+    assert [r.doc_id for r in decontamination.without_contained_items(table, items).sort("doc_id").collect()] == [5, 6]
+
+
 def test_boilerplate_lines(spark, documents, empty):
     menu, rare = "Home and news and contact page", "A line that only nine sites have"
     made = [(i, f"{menu}\nbody number {i} with words of its own\n{rare if i < 9 else 'x'}", f"s{i % 15}") for i in range(40)]

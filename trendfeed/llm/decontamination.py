@@ -13,8 +13,9 @@ search loses nothing. Each candidate is then verified on all shingles of both si
 The items are the query set. They go to the tasks in blocks of bounded size, each block
 against all documents; documents are neither shuffled nor collected.
 
-Defined cases: a null or wordless text contains nothing and is contained nowhere; a text
-with fewer words than a shingle is one shingle; repeated rows are each reported; an empty
+Defined cases: a null or wordless text contains nothing and is contained nowhere; an item
+with fewer words than a shingle is one shingle, looked up among the document's runs of as
+many words; repeated rows are each reported; an empty
 table on either side gives no rows; other columns are ignored.
 """
 
@@ -40,8 +41,9 @@ _FILTER_BITS = 20
 class ItemBlock:
     """Shingles of a bounded number of items, with a size-partitioned sketch index."""
 
-    def __init__(self, ids: list, shingles: list[np.ndarray], containment: float):
-        self.ids, self.shingles = ids, shingles
+    def __init__(self, ids: list, shingles: list[np.ndarray], containment: float, shorter: set[int]):
+        """``shorter`` has the word counts of the items that are shorter than a shingle."""
+        self.ids, self.shingles, self.shorter = ids, shingles, sorted(shorter)
         sizes = np.array([len(x) for x in shingles])
         self.needed = np.array([math.ceil(containment * n - 1e-9) for n in sizes], np.int64)
         hashes, items = [], []
@@ -62,7 +64,7 @@ class ItemBlock:
 
     def matches(self, texts: pa.Array, shingle_words: int) -> Iterator[tuple[int, int, int]]:
         """(row, item, shared shingles) of every text that contains an item."""
-        runs, first = distinct_shingles(split(texts, ALPHANUMERIC, lower=True), shingle_words)
+        runs, first = distinct_shingles(split(texts, ALPHANUMERIC, lower=True), shingle_words, self.shorter)
         possible = np.flatnonzero(self.filter[runs >> np.uint64(64 - _FILTER_BITS)])
         begin = np.searchsorted(self.hashes, runs[possible], "left")
         count = np.searchsorted(self.hashes, runs[possible], "right") - begin
@@ -80,19 +82,22 @@ class ItemBlock:
 
 def _item_blocks(items: DataFrame, item_id: str, shingle_words: int, containment: float) -> Iterator[ItemBlock]:
     """The distinct items with words, in blocks of at most about BLOCK_SHINGLES shingles."""
-    ids, held, total = [], [], 0
+    ids, held, total, shorter = [], [], 0, set()
     for row in items.select(item_id, "text").where("text IS NOT NULL").distinct().toLocalIterator():
-        runs, _ = distinct_shingles(split(pa.array([row[1]], pa.string()), ALPHANUMERIC, lower=True), shingle_words)
+        words = split(pa.array([row[1]], pa.string()), ALPHANUMERIC, lower=True)
+        runs, _ = distinct_shingles(words, shingle_words)
         if not len(runs):
             continue
         ids.append(row[0])
         held.append(runs)
         total += len(runs)
+        if len(words.starts) < shingle_words:
+            shorter.add(len(words.starts))
         if total >= BLOCK_SHINGLES:
-            yield ItemBlock(ids, held, containment)
-            ids, held, total = [], [], 0
+            yield ItemBlock(ids, held, containment, shorter)
+            ids, held, total, shorter = [], [], 0, set()
     if ids:
-        yield ItemBlock(ids, held, containment)
+        yield ItemBlock(ids, held, containment, shorter)
 
 
 def contained_items(

@@ -152,10 +152,11 @@ def chained(hashes: np.ndarray, count: int) -> np.ndarray:
     return out
 
 
-def shingles(words: Words, count: int) -> tuple[np.ndarray, np.ndarray]:
+def shingles(words: Words, count: int, shorter: Iterable[int] = ()) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``count`` words, and the document of each.
 
-    A document with some but fewer words gives its whole word sequence as one shingle.
+    A document with some but fewer words gives its whole word sequence as one shingle. Runs
+    of the lengths in ``shorter`` are added, hashed like a whole document of that length.
     """
     hashes = words.hashes()
     left = words.left_in_document()
@@ -167,13 +168,21 @@ def shingles(words: Words, count: int) -> tuple[np.ndarray, np.ndarray]:
         at = words.first[d]
         runs[at] = chained(hashes[at : words.first[d + 1]], int(sizes[d]))[0] ^ np.uint64(sizes[d])
         valid[at] = True
-    return runs[valid], document[valid]
-
-
-def distinct_shingles(words: Words, count: int) -> tuple[np.ndarray, np.ndarray]:
+    found, owner = [runs[valid]], [document[valid]]
+    for length in shorter:
+        found.append(chained(hashes, length)[left >= length] ^ np.uint64(length))
+        owner.append(document[left >= length])
+    if len(found) == 1:
+        return found[0], owner[0]
+    owner = np.concatenate(owner)
+    order = np.argsort(owner, kind="stable")
+    return np.concatenate(found)[order], owner[order]
+
+
+def distinct_shingles(words: Words, count: int, shorter: Iterable[int] = ()) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each document, sorted within it, and where each
     document's begin (with the total at the end)."""
-    runs, document = shingles(words, count)
+    runs, document = shingles(words, count, shorter)
     bounds = np.searchsorted(document, np.arange(len(words.first)))
     for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
         runs[start:stop].sort()
