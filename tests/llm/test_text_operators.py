@@ -192,3 +192,12 @@ def test_personal_data_of_odd_rows(spark, documents):
         ("email", "a@b.org"),
     }
     assert personal_data.find_personal_data(documents).count() == documents.count()
+
+
+@pytest.mark.parametrize(
+    "cue", ["Social Security Number: ", "Account Number: ", "Account No. ", "ACCOUNT NO: ", "Passport Nr. ", "İ account number "]
+)
+def test_identifiers_after_cues_in_any_case(cue):
+    # Made-up identifier.
+    found = personal_data.spans(f"{cue}12345678.", personal_data.anchors())
+    assert ("account", len(cue), len(cue) + 8) in found

@@ -12,7 +12,8 @@ Kinds, in the order of the result:
 - ``card``: 13 to 19 digits with a right Luhn digit, single blanks or hyphens between them;
 - ``phone``: an international number of 9 to 15 digits;
 - ``login``: a web address that names a user before its host;
-- ``account``: the identifier that follows a cue such as ``IBAN``, ``SSN`` or ``account no.``.
+- ``account``: the identifier that follows a cue such as ``IBAN``, ``SSN`` or ``account no.``,
+  in upper or lower case.
 """
 
 from __future__ import annotations
@@ -35,10 +36,11 @@ _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*://[^\s/?#@:]+(:[^\s/?#@]*)?@[A-Za-z0-9.-]+")
-_ACCOUNT = re.compile(r"(?: ?(?:no\.?|number|nr\.?|#))?[ :=#]{1,3}([A-Za-z0-9](?:[ -]?[A-Za-z0-9]){5,33})(?![A-Za-z0-9])")
+_ACCOUNT = re.compile(r"(?: ?(?i:no\.?|number|nr\.?|#))?[ :=#]{1,3}([A-Za-z0-9](?:[ -]?[A-Za-z0-9]){5,33})(?![A-Za-z0-9])")
 
 _DIGITS = "0123456789"
 _LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_LOWER = str.maketrans(_LETTERS[26:], _LETTERS[:26])
 # Characters that a candidate may have to the left of its anchor.
 _LEFT = {
     "email": frozenset(_LETTERS + _DIGITS + "._%+-"),
@@ -48,12 +50,12 @@ _LEFT = {
 
 
 def anchors() -> ahocorasick.Automaton:
-    """The automaton of all anchors; each value is the anchor's kind and length."""
+    """The automaton of all anchors, in lower case; each value is the anchor's kind and length."""
     found = ahocorasick.Automaton()
     patterns: dict[str, list[str]] = {"email": ["@"], "login": ["://"], "phone": [f"+{d}" for d in _DIGITS]}
     patterns["ip"] = [f"{a}.{b}" for a in _DIGITS for b in _DIGITS]
     patterns["card"] = [f"{a}{gap}{b}" for a in _DIGITS for b in _DIGITS for gap in ("", " ", "-")]
-    patterns["account"] = [form for cue in CUES for form in (cue, cue.upper(), cue.capitalize())]
+    patterns["account"] = list(CUES)
     for kind, words in patterns.items():
         for word in words:
             found.add_word(word, (kind, len(word)))
@@ -90,7 +92,10 @@ def spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, int, i
     """
     found: dict[str, list[tuple[str, int, int]]] = {kind: [] for kind in KINDS}
     done = dict.fromkeys(KINDS, 0)
-    for last, (kind, length) in automaton.iter(text):
+    lowered = text.lower()
+    if len(lowered) != len(text):  # a few letters become two, which would move the positions
+        lowered = text.translate(_LOWER)
+    for last, (kind, length) in automaton.iter(lowered):
         start = last + 1 - length
         if start < done[kind]:
             continue
