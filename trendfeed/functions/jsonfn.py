@@ -1,10 +1,12 @@
 """JSON parsing of items and chart responses.
 
 Spark's ``from_json`` is permissive and keeps partial results: a leaf of the wrong type
-becomes NULL while the other leaves parse, which is the behaviour the ingest wants. It
-also keeps the fields read before a syntax error, which the ingest does not want:
-truncated text must count as unparseable. Parsing therefore adds a corrupt-record
-column, and only rows flagged there pay for a second, validating pass.
+becomes NULL while the other leaves parse, which is the behaviour the ingest wants. Truncated
+text must count as unparseable, though. Parsing therefore adds a corrupt-record column, and
+only rows flagged there pay for a second, validating pass.
+
+A message is read as the object that it starts with, whatever follows. A response body, and a
+message under audit, must be exactly one object (:func:`is_json_object`).
 """
 
 from __future__ import annotations
@@ -68,10 +70,17 @@ def parse_item(text: Column) -> Column:
 
     Keys are case-sensitive and other keys are ignored. A number or boolean leaf is kept
     as its JSON text. A snippet or statistics value that is not an object gives NULL
-    leaves there while the rest parses. NULL, non-object and unparseable text (truncated
-    text included) give a NULL struct, hence NULL in every leaf.
+    leaves there while the rest parses. Text that follows a complete object is ignored.
+    NULL, non-object and unparseable text (truncated text included) give a NULL struct,
+    hence NULL in every leaf.
     """
-    return _permissive(text, _ITEM_PARSE_SCHEMA)
+
+    def checked(parsed: Column) -> Column:
+        # The flag means a syntax error or only a leaf of another type; few rows have it.
+        whole = parsed[_CORRUPT].isNull() | F.json_object_keys(text).isNotNull()
+        return F.when(whole, parsed.dropFields(_CORRUPT))
+
+    return _once(F.from_json(text, _ITEM_PARSE_SCHEMA, _PERMISSIVE), checked)
 
 
 def parse_response(body: Column) -> Column:

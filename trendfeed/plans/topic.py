@@ -71,22 +71,20 @@ def partitioned_observation_export(spark: SparkSession, base_dir: str, output: s
 
     Only the partitions present in the batch are replaced on a rerun (dynamic
     partition overwrite); rows without a readable date land in the NULL partition.
-    Range partitioning on (day, video, views, topic position) gives each task a few days
-    to write while splitting a busy day, a busy video or unreadable messages over several.
+    Rows are rebalanced by day: adaptive execution lets one task write several small days
+    and splits a busy day, or the unreadable messages, over several tasks.
     """
     output = output or new_run_dir(spark, "partitioned_observation_export")
-    position = ["partition", "offset"]
-    rows = ingest.ingest_messages(messages(spark, base_dir), position)
+    rows = ingest.ingest_messages(messages(spark, base_dir))
     rows = rows.withColumn("publish_day", utc_date(iso_instant(F.col("published_at"))))
     (
-        rows.repartitionByRange("publish_day", "video_id", "views", *position)
-        .drop(*position)
+        rows.hint("rebalance", "publish_day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("publish_day")
         .parquet(output)
     )
-    return spark.read.parquet(output).select(*rows.drop(*position).columns)
+    return spark.read.parquet(output).select(*rows.columns)
 
 
 def redelivered_messages(spark: SparkSession, base_dir: str) -> DataFrame:
