@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from trendfeed.llm import (
     decontamination,
+    fill_in_middle,
     line_dedup,
     near_dedup,
     nearest,
     personal_data,
+    phrases,
     pieces,
     sharding,
     substring_dedup,
@@ -133,3 +135,25 @@ def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     return decoded.select(
         "doc_id", "pieces", "score", "alternatives", F.col("decoded").eqNullSafe(F.col("text")).alias("restored")
     )
+
+
+def document_fill_in_middle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: how it was cut, and digests of the
+    example and of the text rebuilt from it."""
+    examples = fill_in_middle.fill_in_middle(_table(spark, base_dir, "documents").select("doc_id", "text"))
+    restored = fill_in_middle.restored_text(F.col("example"), F.col("form"))
+    return examples.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("example", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def document_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 closest collocations of each language of the documents."""
+    found = phrases.collocations(_table(spark, base_dir, "documents").select("text", "lang"))
+    return found.withColumn("rank", F.col("rank").cast("long"))
