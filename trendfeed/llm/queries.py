@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trendfeed.llm import (
     decontamination,
     fill_in_middle,
+    language_id,
     line_dedup,
     near_dedup,
     nearest,
@@ -157,3 +158,14 @@ def document_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 2000 closest collocations of each language of the documents."""
     found = phrases.collocations(_table(spark, base_dir, "documents").select("text", "lang"))
     return found.withColumn("rank", F.col("rank").cast("long"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of those that name theirs."""
+    documents = _table(spark, base_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    network = language_id.train(documents.where(~held_out))
+    found = language_id.identify(documents.select("doc_id", "text"), network)
+    return found.select(
+        "doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), F.col("confidence").alias("score")
+    )
