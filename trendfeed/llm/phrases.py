@@ -58,16 +58,35 @@ def words_of_pieces(texts: pa.Array) -> tuple[Words, np.ndarray]:
     return split(pieces, WORD_BYTES, lower=True), np.searchsorted(bounds, edges[:-1], side="right") - 1
 
 
-def _phrases(batch: pa.RecordBatch, longest: int) -> Iterator[tuple[Words, np.ndarray, np.ndarray, np.ndarray]]:
-    """Per length: the batch's words, the row of each piece, a hash of the phrase from each word
-    on, and whether the piece has enough words left for it. The batch's first columns are the
-    text and a hash of its language."""
+def _language_words(batch: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The batch's words, the row of each piece and a hash of each word with its language. The
+    first columns are the text and a hash of its language."""
     words, row = words_of_pieces(batch.column(0))
     language = batch.column(1).to_numpy().view(np.uint64)
-    hashes = mix(words.hashes() ^ np.repeat(language[row], np.diff(words.first)))
-    left = words.left_in_document()
+    return words, row, mix(words.hashes() ^ np.repeat(language[row], np.diff(words.first))) | np.uint64(1)
+
+
+def _phrases(hashes: np.ndarray, left: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per length: a hash of the phrase from each word on, and whether its piece has enough words
+    left for it."""
     for length in range(1, longest + 1):
-        yield words, row, chained(hashes, length) & ~_LENGTH_BITS | np.uint64(length - 1), left >= length
+        yield length, chained(hashes, length) & ~_LENGTH_BITS | np.uint64(length - 1), left >= length
+
+
+def _hashed(documents: DataFrame) -> DataFrame:
+    """``words``: each document as the hashes of its words, with a 0 after every piece; so texts
+    are split only once for the whole cycle. ``documents`` has text, lang_hash and shard."""
+
+    def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            words, row, hashes = _language_words(batch)
+            marked = np.insert(hashes, words.first[1:], 0)
+            pieces = np.searchsorted(row, np.arange(len(batch) + 1))  # those before each document
+            offsets = pa.py_buffer((words.first[pieces] + pieces) * marked.itemsize)
+            packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(batch), [None, offsets, pa.py_buffer(marked)])
+            yield pa.RecordBatch.from_arrays([packed.cast(pa.binary()), batch.column(2)], names=["words", "shard"])
+
+    return documents.select("text", "lang_hash", "shard").mapInArrow(hash_words, "words binary, shard int")
 
 
 def _looked_up(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -75,27 +94,33 @@ def _looked_up(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return table[(hashes >> np.uint64(65 - len(table).bit_length())).astype(np.int64)]
 
 
-def _counted(documents: DataFrame, since: Broadcast, step: int, shards: int, longest: int) -> DataFrame:
+def _counted(hashed: DataFrame, since: Broadcast, step: int, shards: int, longest: int) -> DataFrame:
     """How often each phrase that is due in this step occurs: ``phrase`` (its hash), ``joined``
     (the step it joined in) and ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = since.value
-        for batch in sliced(batches):
+        for batch in sliced(batches, "words"):
+            words = batch.column("words").cast(pa.large_binary())
+            bounds = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
+            hashes = np.frombuffer(words.buffers()[2], np.uint8)[bounds[0] : bounds[-1]].view(np.uint64)
+            ends = np.flatnonzero(hashes == 0)
+            left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(hashes))
             shorter = None
-            for _, _, hashes, whole in _phrases(batch, longest):
-                own = _looked_up(seen, hashes)
+            for _, phrase, whole in _phrases(hashes, left, longest):
+                own = _looked_up(seen, phrase)
                 if shorter is None:
                     joined = np.zeros(len(own), np.uint8)
                 else:
                     joined = np.maximum(shorter, np.append(shorter[1:], NEVER).astype(np.uint8))
-                due = whole & (own == NEVER) & (joined <= step) & (joined.astype(np.int64) + shards > step)
-                found, at, n = np.unique(hashes[due], return_index=True, return_counts=True)
-                columns = [found.view(np.int64), joined[due][at].astype(np.int32), n]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["phrase", "joined", "n"])
+                due = whole & (own == NEVER)
+                for start in range(max(0, step - shards + 1), step + 1):
+                    found, n = np.unique(phrase[due & (joined == start)], return_counts=True)
+                    columns = [found.view(np.int64), np.full(len(n), start, np.int32), n]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["phrase", "joined", "n"])
                 shorter = own
 
-    return documents.mapInArrow(count, "phrase long, joined int, n long")
+    return hashed.mapInArrow(count, "phrase long, joined int, n long")
 
 
 def frequent_slots(
@@ -104,10 +129,13 @@ def frequent_slots(
     """Where the phrases with at least ``min_count`` occurrences lie among the slots: the step
     after which each was known, or NEVER. ``documents`` has text, lang_hash and shard."""
     spark = documents.sparkSession
+    path = new_run_dir(spark, "phrase_shards")
+    _hashed(documents).write.partitionBy("shard").parquet(path)
+    hashed = spark.read.schema("words binary, shard int").parquet(path)
     since = np.full(1 << SLOT_BITS, NEVER, np.uint8)
     pending, last_joined, step = None, 0, 0
     while step < last_joined + shards:
-        scanned = documents.where(F.col("shard") == step % shards).select("text", "lang_hash")
+        scanned = hashed.where(F.col("shard") == step % shards).select("words")
         known = spark.sparkContext.broadcast(since)
         counts = _counted(scanned, known, step, shards, longest)
         if pending is not None:
@@ -165,25 +193,22 @@ def phrase_counts(
         lang.alias("lang"),
         F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int").alias("shard"),
     )
-    path = new_run_dir(spark, "phrase_shards")
-    dealt.write.partitionBy("shard").parquet(path)
-    dealt = spark.read.schema(dealt.schema).parquet(path)
     known = spark.sparkContext.broadcast(frequent_slots(dealt, min_count, longest, shards) != NEVER)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["lang", "phrase", "words", "n"]
         for batch in sliced(batches):
             langs = batch.column(2)
-            for length, (words, row, hashes, whole) in enumerate(_phrases(batch, longest), 1):
-                if length == 1:
-                    sizes = np.bincount(row, np.diff(words.first), len(batch)).astype(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [langs, pa.array([""] * len(batch)), pa.array(np.zeros(len(batch), np.int32)), pa.array(sizes)], names
-                    )
-                    row_of_word = np.repeat(row, np.diff(words.first))
-                places = np.flatnonzero(whole & _looked_up(known.value, hashes))
-                _, first, n = np.unique(hashes[places], return_index=True, return_counts=True)
-                at = places[first]
+            words, row, hashes = _language_words(batch)
+            sizes = np.bincount(row, np.diff(words.first), len(batch)).astype(np.int64)
+            nothing = [pa.array([""] * len(batch)), pa.array(np.zeros(len(batch), np.int32))]
+            yield pa.RecordBatch.from_arrays([langs, *nothing, pa.array(sizes)], names)
+            row_of_word = np.repeat(row, np.diff(words.first))
+            for length, phrase, whole in _phrases(hashes, words.left_in_document(), longest):
+                places = np.flatnonzero(whole & _looked_up(known.value, phrase))
+                places = places[np.argsort(phrase[places])]
+                first = np.flatnonzero(np.diff(phrase[places], prepend=0))
+                at, n = places[first], np.diff(first, append=len(places))
                 lengths = pa.array(np.full(len(at), length, np.int32))
                 found = [langs.take(pa.array(row_of_word[at])), _strings(words, at, length), lengths, pa.array(n)]
                 yield pa.RecordBatch.from_arrays(found, names)
