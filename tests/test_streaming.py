@@ -20,7 +20,7 @@ from trendfeed.sources.tables import stream_chart_polls
 from trendfeed.schemas import MESSAGE_SCHEMA, OBSERVATION_COLUMNS
 from trendfeed.sources.topic import read_topic
 from trendfeed.streaming import jobs
-from trendfeed.streaming.sinks import append_sink, batch_folder_sink
+from trendfeed.streaming.sinks import append_sink, batch_folder_sink, merged_parts
 
 RUN = {"availableNow": True}
 
@@ -264,8 +264,8 @@ def test_replayed_compaction_reads_older_bases_only(spark, scratch):
     path = os.path.join(scratch, "snapshot")
     assert _run(jobs.start_snapshot_upsert(_stream(spark, topic), path, os.path.join(scratch, "ck"), RUN, 1)) is None
 
-    def read(**upto):
-        return {f.split(path)[1].rpartition("/")[0] for f in jobs._snapshot_parts(spark, path, **upto).inputFiles()}
+    def read(*upto):
+        return {f.split(path)[1].rpartition("/")[0] for f in merged_parts(spark, path, *upto).inputFiles()}
 
     assert read() == {"/_base/base_id=2"}
-    assert read(batch_id=2) == {"/_base/base_id=1", "/batch_id=2"}
+    assert read(2, 1) == {"/_base/base_id=1", "/batch_id=2"}

@@ -22,7 +22,6 @@ from trendfeed.schemas import ITEM_SCHEMA
 _CORRUPT = "_corrupt_record"
 _PERMISSIVE = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"}
 
-_ITEM_PARSE_SCHEMA = StructType(list(ITEM_SCHEMA.fields) + [StructField(_CORRUPT, StringType())])
 _RESPONSE_PARSE_SCHEMA = StructType(
     [StructField("items", ArrayType(StringType())), StructField(_CORRUPT, StringType())]
 )
@@ -65,8 +64,8 @@ def _permissive(text: Column, schema: StructType) -> Column:
     return _once(F.from_json(text, schema, _PERMISSIVE), checked)
 
 
-def parse_item(text: Column) -> Column:
-    """Parse item JSON text against the fixed item schema.
+def parse_item(text: Column, schema: StructType = ITEM_SCHEMA) -> Column:
+    """Parse item JSON text against an item schema.
 
     Keys are case-sensitive and other keys are ignored. A number or boolean leaf is kept
     as its JSON text. A snippet or statistics value that is not an object gives NULL
@@ -80,7 +79,8 @@ def parse_item(text: Column) -> Column:
         whole = parsed[_CORRUPT].isNull() | F.json_object_keys(text).isNotNull()
         return F.when(whole, parsed.dropFields(_CORRUPT))
 
-    return _once(F.from_json(text, _ITEM_PARSE_SCHEMA, _PERMISSIVE), checked)
+    flagged = StructType([*schema.fields, StructField(_CORRUPT, StringType())])
+    return _once(F.from_json(text, flagged, _PERMISSIVE), checked)
 
 
 def parse_response(body: Column) -> Column:
@@ -116,13 +116,10 @@ def response_items(body: Column) -> Column:
 
 
 _TYPED_RESPONSE_SCHEMA = StructType([StructField("items", ArrayType(VariantType()))])
-_NESTED_RESPONSE_SCHEMA = StructType(
-    [StructField("items", ArrayType(ITEM_SCHEMA)), StructField(_CORRUPT, StringType())]
-)
 
 
-def response_item_structs(body: Column) -> Column:
-    """The ``items`` of a response body, each element parsed against the item schema.
+def response_item_structs(body: Column, schema: StructType = ITEM_SCHEMA) -> Column:
+    """The ``items`` of a response body, each element parsed against an item schema.
 
     A clean body is parsed in one pass straight into structs. A body flagged by the
     parser (a syntax error, or an element or leaf of an unexpected type, which would
@@ -130,13 +127,14 @@ def response_item_structs(body: Column) -> Column:
     gets the same permissive treatment as a single item: a JSON null element stays
     NULL, and a non-object element gives a NULL struct.
     """
-    per_element = F.transform(response_items(body), parse_item)
+    per_element = F.transform(response_items(body), lambda item: parse_item(item, schema))
+    flagged = StructType([StructField("items", ArrayType(schema)), StructField(_CORRUPT, StringType())])
 
     def checked(nested: Column) -> Column:
         clean = nested[_CORRUPT].isNull() & _ends_as_object(body) & _stands_alone(body)
         return F.when(clean, nested["items"]).otherwise(per_element)
 
-    return _once(F.from_json(body, _NESTED_RESPONSE_SCHEMA, _PERMISSIVE), checked)
+    return _once(F.from_json(body, flagged, _PERMISSIVE), checked)
 
 
 def top_level_values(text: Column) -> Column:

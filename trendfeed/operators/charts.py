@@ -9,10 +9,10 @@ over many tasks. Comparisons with "the previous poll" are then equi-joins on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendfeed.functions import hour_start, iso_instant, response_items, utc_date
+from trendfeed.functions import hour_start, iso_instant, response_item_structs, response_items, utc_date
 from trendfeed.operators.ordering import number_within
 from trendfeed.operators.responses import (
     DEFAULT_CHART,
@@ -20,6 +20,7 @@ from trendfeed.operators.responses import (
     parsed_chart_items,
     succeeded,
 )
+from trendfeed.schemas import TAGGED_ITEM_SCHEMA
 from trendfeed.session import reliable_checkpoint
 
 # Presence rows of one video are numbered in blocks of this many polls.
@@ -187,6 +188,24 @@ def channel_share_by_day(polls: DataFrame, chart: str = DEFAULT_CHART) -> DataFr
     )
 
 
+def tag_trends(polls: DataFrame, chart: str = DEFAULT_CHART) -> DataFrame:
+    """Per region, UTC day and tag: the distinct charted videos that carry the tag, and how many
+    more that is than on the calendar day before (0 if the tag did not occur then).
+
+    Tags are the strings of an item's ``snippet.tags``, compared exactly.
+    """
+    item = F.explode(response_item_structs(F.col("body"), TAGGED_ITEM_SCHEMA)).alias("item")
+    items = chart_polls(polls, chart).select("region_code", utc_date(F.col("polled_at")).alias("day"), item)
+    strings = F.filter(F.col("item")["snippet"]["tags"], lambda tag: F.schema_of_variant(tag) == "STRING")
+    tags = items.select("region_code", "day", F.col("item")["id"].alias("video_id"), F.explode(strings).alias("tag"))
+    carried = tags.where(F.col("video_id").isNotNull()).withColumn("tag", F.col("tag").cast("string")).distinct()
+    per_day = carried.groupBy("region_code", "day", "tag").agg(F.count(F.lit(1)).alias("videos"))
+    # A tag has one row per day here, however common it is.
+    before = F.lag(F.struct("day", "videos")).over(Window.partitionBy("region_code", "tag").orderBy("day"))
+    day_before = F.when(before["day"] == F.date_sub("day", 1), before["videos"]).otherwise(0)
+    return per_day.select("region_code", "day", "tag", "videos", (F.col("videos") - day_before).alias("change"))
+
+
 def region_overlap(polls: DataFrame, chart: str = DEFAULT_CHART) -> DataFrame:
     """Videos charted in two or more regions, with the sorted region codes and the
     number of polls holding them."""

@@ -86,6 +86,32 @@ def max_before(
     )
 
 
+def neighbour(
+    df: DataFrame, group: list[str], order: str, value: Column, bucket: Column, name: str, following: bool = False
+) -> DataFrame:
+    """Add the ``value`` of the row before each row in its group's ``order`` (with
+    ``following``, of the row after it); NULL where there is none.
+
+    ``bucket`` must not decrease along ``order``. A bucket's first row takes its value from
+    the last row of the group's nearest earlier bucket, by way of one row per bucket.
+    """
+    direction = F.desc if following else F.asc
+    inside = Window.partitionBy(*group, "_bucket").orderBy(direction(order))
+    whole_bucket = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    tagged = (
+        df.withColumn("_bucket", bucket)
+        .withColumn("_value", value)
+        .withColumn("_near", F.lag("_value").over(inside))
+        .withColumn("_place", F.row_number().over(inside))
+        .withColumn("_edge", F.last("_value").over(whole_bucket))
+    )
+    across = Window.partitionBy(*group).orderBy(direction("_bucket"))
+    carried = tagged.where(F.col("_place") == 1).select(*group, "_bucket", F.lag("_edge").over(across).alias("_carried"))
+    joined = _null_safe_join(tagged.drop("_edge", "_value"), carried, [*group, "_bucket"])
+    near = F.when(F.col("_place") == 1, F.col("_carried")).otherwise(F.col("_near"))
+    return joined.withColumn(name, near).drop("_bucket", "_near", "_place", "_carried")
+
+
 def global_positions(
     df: DataFrame,
     order: list[Column | str],

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendfeed.functions import parse_response, response_item_structs, response_items
+from trendfeed.functions import lenient_long, parse_response, response_item_structs, response_items
 from trendfeed.operators.ingest import observation_columns
 
 # The chart the poller requests: the most-popular chart of India, ten items per page.
@@ -107,6 +107,17 @@ def parsed_chart_items(polls: DataFrame, chart: str = DEFAULT_CHART, keep: list[
     )
 
 
+def charted_views(polls: DataFrame, chart: str = DEFAULT_CHART) -> DataFrame:
+    """``poll_id``, ``pos``, ``polled_at``, ``video_id`` and ``chart_views`` (the item's own view
+    count) of every charted item with an id."""
+    parsed = chart_polls(polls, chart).select(
+        "poll_id", "polled_at", F.posexplode(response_item_structs(F.col("body"))).alias("pos", "_item")
+    )
+    views = lenient_long(F.col("_item")["statistics"]["viewCount"])
+    items = parsed.select("poll_id", "pos", "polled_at", F.col("_item")["id"].alias("video_id"), views.alias("chart_views"))
+    return items.where(F.col("video_id").isNotNull())
+
+
 # Problems a saved response can have, in the order they are checked.
 PROBLEMS = ["transport_error", "http_error", "unparseable", "no_items", "empty", "too_many", "bad_item", "ok"]
 

@@ -44,6 +44,11 @@ def channel_share_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return charts.channel_share_by_day(polls(spark, base_dir))
 
 
+def tag_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per region, day and tag: charted videos carrying the tag, and the change since the day before."""
+    return charts.tag_trends(polls(spark, base_dir))
+
+
 def region_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Videos charted in two or more regions, with the regions and polls holding them."""
     return charts.region_overlap(polls(spark, base_dir))
@@ -150,3 +155,19 @@ per_day_items AS (
 SELECT p.region_code, p.day, p.polls, p.failed, coalesce(i.items, 0) AS items, coalesce(i.videos, 0) AS videos
 FROM per_day p LEFT JOIN per_day_items i USING (region_code, day)
 """
+
+TAG_TRENDS_SQL = f"""
+WITH {RESPONSE_ITEMS},
+tags AS (
+  SELECT region_code, CAST(polled_at AS DATE) AS day, video_id,
+         unnest(CAST(json_extract(item, '$.snippet.tags') AS JSON[])) AS tag
+  FROM chart_items
+  WHERE chart = 'mostPopular' AND video_id IS NOT NULL AND json_type(item, '$.snippet.tags') = 'ARRAY'
+),
+per_day AS (
+  SELECT region_code, day, json_extract_string(tag, '$') AS tag, count(DISTINCT video_id) AS videos
+  FROM tags WHERE json_type(tag) = 'VARCHAR' GROUP BY ALL
+)
+SELECT t.region_code, t.day, t.tag, t.videos, t.videos - coalesce(y.videos, 0) AS change
+FROM per_day t LEFT JOIN per_day y ON y.region_code = t.region_code AND y.tag = t.tag AND y.day = t.day - 1
+"""

@@ -107,6 +107,11 @@ def counter_quality_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return topic_audit.counter_quality(messages(spark, base_dir))
 
 
+def ingest_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observations that the table holds more or less often than the topic delivered them."""
+    return topic_audit.reconcile(messages(spark, base_dir), observations(spark, base_dir))
+
+
 def unknown_field_census(spark: SparkSession, base_dir: str) -> DataFrame:
     """Messages carrying each field path, and whether the ingest schema declares it."""
     return topic_audit.field_census(messages(spark, base_dir))
@@ -290,3 +295,14 @@ SELECT video_id, timezone('UTC', first_ts) AS first_seen, timezone('UTC', "times
        title, channel_title, published_at, views, likes, comments, messages
 FROM ranked WHERE k = 1
 """
+
+INGEST_RECONCILIATION_SQL = f"""
+WITH {PARSED_MESSAGES},
+delivered AS (
+  SELECT {OBSERVATION_LIST}, 1 AS sent FROM flat_messages
+  QUALIFY row_number() OVER (PARTITION BY "partition", "offset") = 1
+),
+both_sides AS (SELECT * FROM delivered UNION ALL SELECT {OBSERVATION_LIST}, 0 FROM trend_observations)
+SELECT {OBSERVATION_LIST}, count(*) FILTER (sent = 1) AS delivered, count(*) FILTER (sent = 0) AS stored
+FROM both_sides GROUP BY {OBSERVATION_LIST} HAVING count(*) FILTER (sent = 1) <> count(*) FILTER (sent = 0)
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     IntegerType,
     LongType,
@@ -10,6 +11,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 # Item JSON path, observation column, Spark type and the dashboard's display label,
@@ -60,6 +62,14 @@ ITEM_SCHEMA = StructType(
     ]
 )
 
+# What tag reports read of an item. Tags keep their JSON types, as only strings are tags.
+TAGGED_ITEM_SCHEMA = StructType(
+    [
+        StructField("id", StringType()),
+        StructField("snippet", StructType([StructField("tags", ArrayType(VariantType()))])),
+    ]
+)
+
 # Field paths the ingest schema declares, at the two levels it reads.
 DECLARED_PATHS = [
     "id",

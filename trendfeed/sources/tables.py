@@ -29,9 +29,9 @@ def read_chart_polls(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CHART_POLLS_SCHEMA).parquet(path)
 
 
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
+def read_messages(spark: SparkSession, *paths: str) -> DataFrame:
     """A saved dump of the topic, with the columns a Kafka source delivers."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(*paths)
 
 
 def read_observations(spark: SparkSession, path: str) -> DataFrame:

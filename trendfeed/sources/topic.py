@@ -7,11 +7,13 @@ reads either. Publishing never keys a message, as the chart poller does not.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from trendfeed.schemas import MESSAGE_SCHEMA
-from trendfeed.sources.tables import stream_messages
+from trendfeed.sources.tables import read_messages, stream_messages
 
 # Delivery settings of the publisher: acknowledgement by all in-sync replicas,
 # ten retries and a 50 ms linger to batch sends.
@@ -116,3 +118,22 @@ def publish(
 def read_message_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Batch read of everything published to a message folder."""
     return spark.read.schema(MESSAGE_SCHEMA).parquet(folder)
+
+
+def reread_ranges(spark: SparkSession, ranges: list[Row], bootstrap_servers: str | None = None) -> DataFrame:
+    """The messages of some source ranges, as a batch: whole ``file``s of a message folder, or,
+    with ``bootstrap_servers``, the offsets ``first`` to ``last`` of a ``topic``'s ``partition``s."""
+    if bootstrap_servers is None:
+        return read_messages(spark, *sorted({r.file for r in ranges}))
+    starts, ends = {}, {}
+    for r in ranges:
+        starts.setdefault(r.topic, {})[str(r.partition)] = r.first
+        ends.setdefault(r.topic, {})[str(r.partition)] = r.last + 1
+    return (
+        spark.read.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("assign", json.dumps({topic: [int(p) for p in partitions] for topic, partitions in starts.items()}))
+        .option("startingOffsets", json.dumps(starts))
+        .option("endingOffsets", json.dumps(ends))
+        .load()
+    )

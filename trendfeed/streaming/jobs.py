@@ -18,9 +18,12 @@ from trendfeed.schemas import OBSERVATION_COLUMNS
 from trendfeed.sources.topic import KAFKA_PRODUCER_OPTIONS
 from trendfeed.streaming.sinks import (
     BATCH_COLUMN,
+    DEFAULT_COMPACT_EVERY,
     BatchSink,
     batch_folder_sink,
     guarded,
+    merged_parts,
+    merging_sink,
     numbered_folders,
     read_batches,
 )
@@ -29,13 +32,10 @@ from trendfeed.streaming.sinks import (
 DEFAULT_WATERMARK = "4 days"
 WINDOW = "1 hour"
 WINDOWED_VIEWS_SCHEMA = "window_start timestamp, video_id string, messages long, max_views long"
-# The video snapshot is compacted into a base folder every this many micro-batches.
-DEFAULT_COMPACT_EVERY = 20
-SNAPSHOT_BASE = "_base"
-BASE_COLUMN = "base_id"
 
 
-def _start(writer, checkpoint: str, trigger: dict | None, name: str | None) -> StreamingQuery:
+def start_query(writer, checkpoint: str, trigger: dict | None, name: str | None = None) -> StreamingQuery:
+    """Start a stream writer with its checkpoint, trigger and name."""
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
@@ -58,13 +58,13 @@ def start_ingest(
     query (names must be unique among a session's active queries)."""
     rows = ingest.ingest_messages(messages, keep)
     writer = rows.writeStream.foreachBatch(guarded(sink, on_error)).outputMode("append")
-    return _start(writer, checkpoint, trigger, name)
+    return start_query(writer, checkpoint, trigger, name)
 
 
 def start_copy(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Write a stream unchanged to a Parquet folder (exactly-once file sink)."""
     writer = stream.writeStream.format("parquet").option("path", path).outputMode("append")
-    return _start(writer, checkpoint, trigger, None)
+    return start_query(writer, checkpoint, trigger, None)
 
 
 def start_dedup_ingest(
@@ -86,7 +86,7 @@ def start_dedup_ingest(
         .drop("_digest")
     )
     writer = rows.writeStream.format("parquet").option("path", path).outputMode("append")
-    return _start(writer, checkpoint, trigger, None)
+    return start_query(writer, checkpoint, trigger, None)
 
 
 def start_windowed_views(
@@ -176,22 +176,6 @@ def _merge_snapshot_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def _snapshot_parts(spark: SparkSession, path: str, batch_id: int | None = None) -> DataFrame:
-    """The rows of the newest base and of the batches after it. With ``batch_id``, those
-    that this batch's own base is made from: older bases, and batches up to it."""
-    bases = numbered_folders(spark, f"{path}/{SNAPSHOT_BASE}", BASE_COLUMN, "_SUCCESS")
-    base = max((n for n in bases if batch_id is None or n < batch_id), default=-1)
-    batches = numbered_folders(spark, path, BATCH_COLUMN)
-    folders = [f"{path}/{BATCH_COLUMN}={n}" for n in batches if n > base and (batch_id is None or n <= batch_id)]
-    if base >= 0:
-        folders.append(f"{path}/{SNAPSHOT_BASE}/{BASE_COLUMN}={base}")
-    return spark.read.parquet(*folders)
-
-
-def _due(batch_id: int, compact_every: int) -> bool:
-    return bool(compact_every) and (batch_id + 1) % compact_every == 0
-
-
 def start_snapshot_upsert(
     messages: DataFrame,
     path: str,
@@ -212,22 +196,19 @@ def start_snapshot_upsert(
     (``_base/base_id=<n>``), so reads touch one base and the batches after it rather
     than every batch ever written. A replayed batch rewrites the same base from older ones.
     """
-    spark = messages.sparkSession
+    sink = merging_sink(path, _merge_snapshot_rows, compact_every)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch_folder_sink(path)(_snapshot_rows(batch), batch_id)
-        if _due(batch_id, compact_every):
-            merged = _merge_snapshot_rows(_snapshot_parts(spark, path, batch_id))
-            merged.write.mode("overwrite").parquet(f"{path}/{SNAPSHOT_BASE}/{BASE_COLUMN}={batch_id}")
+        sink(_snapshot_rows(batch), batch_id)
 
     writer = messages.writeStream.foreachBatch(write).outputMode("append")
-    return _start(writer, checkpoint, trigger, None)
+    return start_query(writer, checkpoint, trigger, None)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The video table: one row per video merged over the latest base and the batch
     folders written after it."""
-    merged = _merge_snapshot_rows(_snapshot_parts(spark, path))
+    merged = _merge_snapshot_rows(merged_parts(spark, path))
     newest = F.col("newest")
     return merged.select(
         "video_id",
@@ -279,7 +260,7 @@ def start_incremental_topk(
         batch_folder_sink(path)(reports.latest(rows, limit).coalesce(1), batch_id)
 
     writer = messages.writeStream.foreachBatch(write).outputMode("append")
-    return _start(writer, checkpoint, trigger, None)
+    return start_query(writer, checkpoint, trigger, None)
 
 
 def read_current_topk(spark: SparkSession, path: str) -> DataFrame:
@@ -323,7 +304,7 @@ def start_quarantine_ingest(
         route_batch(batch, batch_id, quarantine, table)
 
     writer = messages.writeStream.foreachBatch(write).outputMode("append")
-    return _start(writer, checkpoint, trigger, None)
+    return start_query(writer, checkpoint, trigger, None)
 
 
 def start_publish_responses(
@@ -342,7 +323,7 @@ def start_publish_responses(
     if folder is not None:
         out = selected.select("poll_id", "pos", F.lit(None).cast("binary").alias("key"), value.alias("value"))
         writer = out.writeStream.format("parquet").option("path", folder).outputMode("append")
-        return _start(writer, checkpoint, trigger, None)
+        return start_query(writer, checkpoint, trigger, None)
     headers = F.array(
         F.struct(F.lit("poll_id").alias("key"), F.col("poll_id").cast("string").cast("binary").alias("value")),
         F.struct(F.lit("pos").alias("key"), F.col("pos").cast("string").cast("binary").alias("value")),
@@ -355,4 +336,4 @@ def start_publish_responses(
         .option("includeHeaders", "true")
         .options(**KAFKA_PRODUCER_OPTIONS)
     )
-    return _start(writer, checkpoint, trigger, None)
+    return start_query(writer, checkpoint, trigger, None)
