@@ -64,8 +64,8 @@ def _permissive(text: Column, schema: StructType) -> Column:
     return _once(F.from_json(text, schema, _PERMISSIVE), checked)
 
 
-def parse_item(text: Column, schema: StructType = ITEM_SCHEMA) -> Column:
-    """Parse item JSON text against an item schema.
+def parse_item(text: Column) -> Column:
+    """Parse item JSON text against the fixed item schema.
 
     Keys are case-sensitive and other keys are ignored. A number or boolean leaf is kept
     as its JSON text. A snippet or statistics value that is not an object gives NULL
@@ -73,7 +73,10 @@ def parse_item(text: Column, schema: StructType = ITEM_SCHEMA) -> Column:
     NULL, non-object and unparseable text (truncated text included) give a NULL struct,
     hence NULL in every leaf.
     """
+    return _first_object(text, ITEM_SCHEMA)
 
+
+def _first_object(text: Column, schema: StructType) -> Column:
     def checked(parsed: Column) -> Column:
         # The flag means a syntax error or only a leaf of another type; few rows have it.
         whole = parsed[_CORRUPT].isNull() | F.json_object_keys(text).isNotNull()
@@ -127,7 +130,7 @@ def response_item_structs(body: Column, schema: StructType = ITEM_SCHEMA) -> Col
     gets the same permissive treatment as a single item: a JSON null element stays
     NULL, and a non-object element gives a NULL struct.
     """
-    per_element = F.transform(response_items(body), lambda item: parse_item(item, schema))
+    per_element = F.transform(response_items(body), lambda item: _first_object(item, schema))
     flagged = StructType([StructField("items", ArrayType(schema)), StructField(_CORRUPT, StringType())])
 
     def checked(nested: Column) -> Column:
