@@ -125,7 +125,7 @@ def test_items_inside_documents(spark, rows, documents, empty):
     found = decontamination.contained_items(documents, table)
     assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
     clean = decontamination.without_contained_items(documents, table)
-    assert {r.doc_id for r in clean.collect()}.isdisjoint({i for i, _ in expected} - {3, None})
+    assert {r.doc_id for r in clean.collect()}.isdisjoint({i for i, item in expected if item != 2} - {3, None})
     assert decontamination.contained_items(empty, table).collect() == []
     assert decontamination.contained_items(documents, table.limit(0)).collect() == []
 
@@ -137,7 +137,10 @@ def test_items_shorter_than_a_shingle(spark):
     found = decontamination.contained_items(table, items).collect()
     expected = [(0, 1), (0, 2), (0, 3), (1, 1), (1, 2), (2, 2), (3, 2), (4, 2)]
     assert sorted((r.doc_id, r.item_id) for r in found) == expected
-    assert [r.doc_id for r in decontamination.without_contained_items(table, items).sort("doc_id").collect()] == [5, 6]
+    # Nothing but a word or two in common is no reason to drop a document.
+    assert decontamination.without_contained_items(table, items).count() == len(texts)
+    items = items.union(spark.createDataFrame([(5, "so the answer is forty two")], items.schema))
+    assert [r.doc_id for r in decontamination.without_contained_items(table, items).sort("doc_id").collect()] == [1, 2, 3, 4, 5, 6]
 
 
 def test_boilerplate_lines(spark, documents, empty):
@@ -148,11 +151,42 @@ def test_boilerplate_lines(spark, documents, empty):
     found = {r.doc_id: r for r in line_dedup.strip_boilerplate(table, site="site").collect()}
     assert found[5].text == f"body number 5 with words of its own\n{rare}" and found[5].removed_lines == 1
     assert found[103].text == "no site, but a long line of text"
-    assert [found[i].text for i in (100, 101, 102)] == [menu, None, ""]  # nothing but the line: a copied document
+    assert [found[i].text for i in (100, 101, 102)] == ["", None, ""]
     assert line_dedup.strip_boilerplate(empty).collect() == []
     assert line_dedup.strip_boilerplate(documents).count() == documents.count()
 
 
+def test_boilerplate_equals_a_plain_count(spark):
+    # Made-up pages: menus, copied articles, edited copies and repeated rows on 14 sites.
+    rng = random.Random(3)
+    menu = [f"Menu entry number {i} of the site" for i in range(6)]
+    article = [f"Sentence {i} of an article that many sites copied" for i in range(12)]
+    rows = []
+    for i in range(300):
+        own = [f"Own sentence {i} {j} with a few more words" for j in range(rng.randint(0, 9))]
+        lines = rng.choice([own, own + rng.sample(menu, 3), rng.sample(menu, 4), article, article[:-1] + own[:1], own + ["short"]])
+        rows.append((i, "\n".join(lines + lines[:1] * (i % 5 == 0)), rng.choice([None, *[f"s{k}" for k in range(14)]])))
+    rows += [*rows[:20], (None, rows[3][1], "s1"), (7, "same id, other text of some length", "s1")]
+
+    def witnessed(pages):
+        sites = {}
+        for line, site in pages:
+            sites.setdefault(line.strip(" "), set()).update({site} - {None})
+        return {line for line, found in sites.items() if len(found) >= 10}
+
+    pages = [(set((text or "").split("\n")), site) for _, text, site in rows]
+    common = witnessed((x, site) for lines, site in pages for x in lines if len(x.strip(" ")) >= 20)
+    framed = [
+        (lines, site) for lines, site in pages if 2 * sum(len(x) for x in lines if x.strip(" ") in common) <= sum(map(len, lines))
+    ]
+    gone = witnessed((x, site) for lines, site in framed for x in lines if x.strip(" ") in common)
+    assert len(gone) > 3 and gone <= set(menu) and set(article) < common
+    expected = [(i, "\n".join(x for x in text.split("\n") if x.strip(" ") not in gone), site) for i, text, site in rows]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)
+    found = line_dedup.strip_boilerplate(table).select("doc_id", "text", "source").collect()
+    assert Counter(map(tuple, found)) == Counter(expected)
+
+
 def test_toxicity_is_learnt_and_held_out_rows_are_right(spark, documents):
     rng = random.Random(7)
     made = [(i, " ".join(passage(rng, 60) + ["nastyword"] * (i % 5 == 0)), i % 5 == 0) for i in range(1500)]
@@ -179,7 +213,7 @@ def test_personal_data_equals_plain_matching():
             for m in personal_data._PARSERS[kind].finditer(text)
             if personal_data._valid(kind, m[0])
         ]
-        assert [s for s in personal_data.spans(text, automaton) if s[0] not in ("login", "account")] == expected
+        assert [s for s in personal_data.spans(text, automaton) if s[0] not in ("login", "account", "secret")] == expected
 
 
 def test_personal_data_of_odd_rows(spark, documents):
@@ -192,6 +226,16 @@ def test_personal_data_of_odd_rows(spark, documents):
         ("email", "a@b.org"),
     }
     assert personal_data.find_personal_data(documents).count() == documents.count()
+    assert personal_data.find_personal_data(documents.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("before", ['token = "', "API_KEY: ", "'password': '", "secret="])
+def test_secrets_after_their_names(before):
+    # Made-up secret.
+    secret = "04dbebab91ab85687d33"
+    text = f'xyz {before}{secret}" and the token is long; token: abcdefghijklmnopqrstuvw'
+    start = len(f"xyz {before}")
+    assert [s for s in personal_data.spans(text, personal_data.anchors()) if s[0] == "secret"] == [("secret", start, start + len(secret))]
 
 
 @pytest.mark.parametrize(

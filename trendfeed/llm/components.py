@@ -13,13 +13,14 @@ def _pointed_at_least(edges: DataFrame, down_only: bool) -> DataFrame:
     ones) and points them at the least of them and itself.
 
     The least neighbour is an aggregate, so a node with very many edges costs one partial
-    row per task; the join that follows can be split by adaptive execution.
+    row per task. Read from its own table, the join that follows can be split by adaptive
+    execution, or needs no shuffle while the graph is small.
     """
     if down_only:
         sides = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     else:
         sides = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    least = sides.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+    least = reliable_checkpoint(sides.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least")))
     moved = sides.join(least, "a").where((F.col("b") > F.col("a")) | F.lit(down_only)).select(F.col("b").alias("a"), F.col("least").alias("b"))
     if down_only:
         moved = moved.union(least.select("a", F.col("least").alias("b")))

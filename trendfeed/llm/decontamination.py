@@ -80,13 +80,16 @@ class ItemBlock:
                 yield row, item, shared
 
 
-def _item_blocks(items: DataFrame, item_id: str, shingle_words: int, containment: float) -> Iterator[ItemBlock]:
-    """The distinct items with words, in blocks of at most about BLOCK_SHINGLES shingles."""
+def _item_blocks(
+    items: DataFrame, item_id: str, shingle_words: int, containment: float, least_words: int = 1
+) -> Iterator[ItemBlock]:
+    """The distinct items of at least ``least_words`` words, in blocks of at most about
+    BLOCK_SHINGLES shingles."""
     ids, held, total, shorter = [], [], 0, set()
     for row in items.select(item_id, "text").where("text IS NOT NULL").distinct().toLocalIterator():
         words = split(pa.array([row[1]], pa.string()), ALPHANUMERIC, lower=True)
         runs, _ = distinct_shingles(words, shingle_words)
-        if not len(runs):
+        if len(words.starts) < least_words:
             continue
         ids.append(row[0])
         held.append(runs)
@@ -155,8 +158,12 @@ def without_contained_items(
     shingle_words: int = SHINGLE_WORDS,
     containment: float = CONTAINMENT,
 ) -> DataFrame:
-    """The documents that contain no item, with all their columns."""
-    for block in _item_blocks(items, item_id, shingle_words, containment):
+    """The documents that contain no item, with all their columns.
+
+    An item shorter than a shingle is no reason to drop a document, as a word or two occur
+    anywhere by chance; :func:`contained_items` reports such matches.
+    """
+    for block in _item_blocks(items, item_id, shingle_words, containment, least_words=shingle_words):
         shared_block = documents.sparkSession.sparkContext.broadcast(block)
 
         def clean(batches, shared_block=shared_block):

@@ -5,8 +5,10 @@ HyperLogLog sketches, which merge before and after the shuffle, so a line that s
 third of all documents costs one small sketch per task. An estimate far from the threshold
 decides; lines near it get an exact distinct count.
 
-Boilerplate frames content. A document that would lose more than half of its text is a
-copied document, not a framed one, and stays whole: document-level dedup decides on it.
+Boilerplate frames content, so only documents that keep most of their text bear witness: a line
+is boilerplate if it stands on enough sites in such documents. It is then stripped everywhere,
+also from a page that is little more than a menu. The lines of a document that is copied from
+site to site make up all of it wherever they stand, and stay; document-level dedup decides on it.
 """
 
 from __future__ import annotations
@@ -56,16 +58,28 @@ def strip_boilerplate(
     rows = documents.select(
         F.struct("*").alias("row"), F.col("doc_id").alias("doc"), F.xxhash64("text").alias("text_hash")
     )
-    line = F.explode(F.array_distinct(F.split("text", "\n"))).alias("line_text")
-    site_hash = F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site_hash")
+    distinct = F.array_distinct(F.split("text", "\n"))
+    site_hash = F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site")
     lines = (
-        documents.select("doc_id", F.xxhash64("text").alias("text_hash"), site_hash, line)
+        documents.select(
+            "doc_id",
+            F.xxhash64("text").alias("text_hash"),
+            site_hash,
+            F.length(F.array_join(distinct, "")).alias("size"),
+            F.explode(distinct).alias("line_text"),
+        )
         .where(F.length(F.trim("line_text")) >= min_chars)
-        .select("doc_id", "text_hash", F.col("site_hash").alias("site"), _line_hash(F.col("line_text")).alias("line"))
+        .select("doc_id", "text_hash", "site", "size", _line_hash(F.col("line_text")).alias("line"), F.length("line_text").alias("chars"))
     )
     lines = reliable_checkpoint(lines)
-    spread = boilerplate_lines(lines.select("line", "site"), sites)
-    found = lines.join(spread, "line").groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("found"))
+    common = lines.join(boilerplate_lines(lines.select("line", "site"), sites), "line")
+    common = common.groupBy("doc_id", "text_hash", "site", "size").agg(F.collect_set(F.struct("line", "chars")).alias("common"))
+    common = reliable_checkpoint(common)
+    share = F.aggregate("common", F.lit(0), lambda total, x: total + x["chars"])
+    witnesses = common.where(share * 2 <= F.col("size")).select(F.explode("common.line").alias("line"), "site")
+    spread = boilerplate_lines(witnesses, sites)
+    found = common.select("doc_id", "text_hash", F.explode("common.line").alias("line")).join(spread, "line")
+    found = found.groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("found"))
     joined = rows.join(
         found.withColumnRenamed("text_hash", "found_hash"),
         F.col("doc").eqNullSafe(F.col("doc_id")) & (F.col("text_hash") == F.col("found_hash")),
@@ -74,9 +88,7 @@ def strip_boilerplate(
     text = F.col("row.text")
     split = F.split(text, "\n")
     left = F.filter(split, lambda x: ~(F.array_contains("found", _line_hash(x)) & (F.length(F.trim(x)) >= min_chars)))
-    stripped = joined.select("row", F.when(F.col("found").isNotNull(), left).alias("left"))
-    enough = F.length(F.array_join("left", "\n")) * 2 >= F.length(text)
-    result = stripped.select("row", F.when(enough, F.col("left")).alias("left"))
+    result = joined.select("row", F.when(F.col("found").isNotNull(), left).alias("left"))
     return result.select(
         *[
             F.coalesce(F.array_join("left", "\n"), text).alias(c) if c == "text" else F.col("row")[c].alias(c)

@@ -13,7 +13,9 @@ Kinds, in the order of the result:
 - ``phone``: an international number of 9 to 15 digits;
 - ``login``: a web address that names a user before its host;
 - ``account``: the identifier that follows a cue such as ``IBAN``, ``SSN`` or ``account no.``,
-  in upper or lower case.
+  in upper or lower case;
+- ``secret``: the value that a text sets a name such as ``token`` or ``api_key`` to, like
+  ``token = "..."``, if it has 16 characters or more, digits and letters among them.
 """
 
 from __future__ import annotations
@@ -28,8 +30,9 @@ from pyspark.sql import types as T
 
 from trendfeed.llm.words import sliced
 
-KINDS = ("email", "ip", "card", "phone", "login", "account")
+KINDS = ("email", "ip", "card", "phone", "login", "account", "secret")
 CUES = ("iban", "ssn", "social security", "passport", "account", "acct")
+SECRET_CUES = ("token", "secret", "password", "passwd", "api_key", "api-key", "apikey", "access_key")
 
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -37,6 +40,7 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*://[^\s/?#@:]+(:[^\s/?#@]*)?@[A-Za-z0-9.-]+")
 _ACCOUNT = re.compile(r"(?: ?(?i:no\.?|number|nr\.?|#))?[ :=#]{1,3}([A-Za-z0-9](?:[ -]?[A-Za-z0-9]){5,33})(?![A-Za-z0-9])")
+_SECRET = re.compile(r"""["']?[ \t]*[:=][ \t]*["']?([A-Za-z0-9+/_.=-]{16,})""")
 
 _DIGITS = "0123456789"
 _LETTERS = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -55,7 +59,7 @@ def anchors() -> ahocorasick.Automaton:
     patterns: dict[str, list[str]] = {"email": ["@"], "login": ["://"], "phone": [f"+{d}" for d in _DIGITS]}
     patterns["ip"] = [f"{a}.{b}" for a in _DIGITS for b in _DIGITS]
     patterns["card"] = [f"{a}{gap}{b}" for a in _DIGITS for b in _DIGITS for gap in ("", " ", "-")]
-    patterns["account"] = list(CUES)
+    patterns["account"], patterns["secret"] = list(CUES), list(SECRET_CUES)
     for kind, words in patterns.items():
         for word in words:
             found.add_word(word, (kind, len(word)))
@@ -79,10 +83,12 @@ def _valid(kind: str, value: str) -> bool:
         return 9 <= count <= 15
     if kind == "account":
         return count >= 4 and not value.isalpha()
+    if kind == "secret":
+        return 0 < count < len(value) and any(c.isalpha() for c in value)
     return True
 
 
-_PARSERS = {"email": _EMAIL, "ip": _IP, "card": _CARD, "phone": _PHONE, "login": _LOGIN, "account": _ACCOUNT}
+_PARSERS = {"email": _EMAIL, "ip": _IP, "card": _CARD, "phone": _PHONE, "login": _LOGIN, "account": _ACCOUNT, "secret": _SECRET}
 
 
 def spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, int, int]]:
@@ -99,15 +105,16 @@ def spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, int, i
         start = last + 1 - length
         if start < done[kind]:
             continue
-        if kind == "account":
-            match = _ACCOUNT.match(text, last + 1)
+        after_cue = kind in ("account", "secret")
+        if after_cue:
+            match = _PARSERS[kind].match(text, last + 1)
         else:
             left = _LEFT.get(kind, ())
             while start > done[kind] and text[start - 1] in left:
                 start -= 1
             match = _PARSERS[kind].match(text, start)
         if match:
-            start, end = match.span(1 if kind == "account" else 0)
+            start, end = match.span(1 if after_cue else 0)
             done[kind] = end
             if _valid(kind, text[start:end]):
                 found[kind].append((kind, start, end))

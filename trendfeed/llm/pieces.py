@@ -22,7 +22,7 @@ import itertools
 import math
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import ahocorasick
@@ -36,6 +36,7 @@ from trendfeed.llm.words import sliced
 
 _BLANK_SIGN = "▁"
 _BYTE = re.compile("<0x([0-9A-F]{2})>")
+_STEPS = 1 << 20
 # Distinct words that a task remembers; then it starts afresh.
 CACHED_WORDS = 300_000
 # Every word of a slice is a Python string for a while, so slices are small here.
@@ -82,18 +83,24 @@ class Segmenter:
     def __init__(self, vocabulary: Vocabulary):
         self.ids = {piece: i for i, piece in enumerate(vocabulary.pieces) if piece in vocabulary.scores}
         self.bytes_at = vocabulary.bytes_at
-        self.byte_score = min(vocabulary.scores.values()) - 10
+        # In steps of 2**-20, so that sums are exact and equally good cuts have equal scores.
+        scores = {piece: round(score * _STEPS) / _STEPS for piece, score in vocabulary.scores.items()}
+        self.byte_score = min(scores.values()) - 10
+        characters = "".join(re.escape(piece) for piece in self.ids if len(piece) == 1)
+        self.without_piece = re.compile(f"[^{characters}]")
         self.found = ahocorasick.Automaton()
-        for piece, score in vocabulary.scores.items():
+        for piece, score in scores.items():
             self.found.add_word(piece, (len(piece), score))
         self.found.make_automaton()
 
-    def edges(self, word: str) -> list[tuple[int, tuple[int, float]]]:
+    def edges(self, word: str) -> Iterator[tuple[int, tuple[int, float]]]:
         """(last, (size, score)) of every piece in the word: its last character, its number
         of characters and its score, in order. A character without a piece counts as one."""
-        found = list(self.found.iter(word))
-        spelt = [(i, (1, self.byte_score * len(c.encode()))) for i, c in enumerate(word) if c not in self.ids]
-        return sorted(found + spelt, key=lambda edge: edge[0]) if spelt else found
+        found = self.found.iter(word)
+        if not self.without_piece.search(word):
+            return found
+        spelt = ((m.start(), (1, self.byte_score * len(m[0].encode()))) for m in self.without_piece.finditer(word))
+        return heapq.merge(found, spelt, key=lambda edge: edge[0])
 
     def spelt(self, piece: str) -> list[int]:
         """The id of a piece, or those of its bytes."""
@@ -114,30 +121,46 @@ class Segmenter:
                 first[end], origin[end] = total, start
             elif total > second[end]:
                 second[end] = total
-        ids: list[int] = []
-        end = size
+        cuts, end = [size], size
         while end:
-            ids[:0] = self.spelt(word[origin[end] : end])
             end = origin[end]
-        return ids, first[size], first[size] - second[size]
+            cuts.append(end)
+        return self._ids(word, reversed(cuts)), first[size], first[size] - second[size]
+
+    def _ids(self, word: str, cuts: Iterable[int]) -> list[int]:
+        return [i for a, b in itertools.pairwise(cuts) for i in self.spelt(word[a:b])]
 
     def n_best(self, word: str, count: int) -> list[tuple[float, list[int]]]:
         """(score, ids) of the ``count`` best segmentations, best first."""
-        into: list[list[tuple[int, float]]] = [[] for _ in range(len(word) + 1)]
-        forward = [0.0] + [-math.inf] * len(word)
+        # The pieces that end at position p are those from before[p] to before[p + 1].
+        starts, scores, before = array("i"), array("d"), array("i", [0])
+        forward = array("d", [-math.inf]) * (len(word) + 1)
+        forward[0] = 0.0
         for last, (size, score) in self.edges(word):
-            start = last + 1 - size
-            into[last + 1].append((start, score))
-            forward[last + 1] = max(forward[last + 1], forward[start] + score)
-        # (minus the score of the best completion, position, score and cuts so far)
-        queue: list[tuple[float, int, float, tuple[int, ...]]] = [(-forward[-1], len(word), 0.0, (len(word),))]
+            while len(before) < last + 2:
+                before.append(len(starts))
+            starts.append(last + 1 - size)
+            scores.append(score)
+            forward[last + 1] = max(forward[last + 1], forward[last + 1 - size] + score)
+        before.append(len(starts))
+        # (minus the score of the best completion, position, order of entry, score so far, cuts so
+        # far). Among equal ones the search goes on where the word is nearly cut. Cuts are linked,
+        # (position, later cuts), so that long words share them.
+        entry = itertools.count()
+        queue = [(-forward[-1], len(word), next(entry), 0.0, (len(word), None))]
         found = []
         while queue and len(found) < count:
-            _, position, behind, cuts = heapq.heappop(queue)
+            _, position, _, behind, cuts = heapq.heappop(queue)
             if not position:
-                found.append((behind, [i for a, b in itertools.pairwise(cuts) for i in self.spelt(word[a:b])]))
-            for start, score in into[position]:
-                heapq.heappush(queue, (-forward[start] - score - behind, start, score + behind, (start, *cuts)))
+                places = []
+                while cuts:
+                    places.append(cuts[0])
+                    cuts = cuts[1]
+                found.append((behind, self._ids(word, places)))
+                continue
+            for i in range(before[position], before[position + 1]):
+                start, total = starts[i], scores[i] + behind
+                heapq.heappush(queue, (-forward[start] - total, start, next(entry), total, (start, cuts)))
         return found
 
 
@@ -212,25 +235,41 @@ _ARROW_ALTERNATIVES = pa.list_(
 )
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, n_best: int = 3) -> DataFrame:
-    """``documents`` with ``pieces`` (the ids of the best segmentation), its ``score`` and
-    ``alternatives``: the next best ones, each with how far its score is ``behind`` and
-    its changes (``length`` ids from position ``at`` on become ``pieces``).
+def piece_bytes(vocabulary: Vocabulary) -> list[bytes]:
+    """What each piece stands for in UTF-8."""
+    found = []
+    for piece in vocabulary.pieces:
+        byte = _BYTE.fullmatch(piece)
+        found.append(bytes([int(byte[1], 16)]) if byte else piece.encode())
+    return found
 
-    An empty text has no pieces; a null text gives nulls. The new columns replace others of
-    their names. Other columns pass through.
+
+def encode(documents: DataFrame, vocabulary: Vocabulary, n_best: int = 3) -> DataFrame:
+    """``documents`` with ``pieces`` (the ids of the best segmentation), its ``score``,
+    ``alternatives`` (the next best ones, each with how far its score is ``behind`` and its
+    changes: ``length`` ids from position ``at`` on become ``pieces``) and ``restored``, whether
+    decoding gives the text back.
+
+    With a merge-based model the ids are not those of its own encoder, which merges pairs by
+    rank and does not look for the best segmentation. Most words come out alike, but few whole
+    texts do. Train on these ids, or use the original encoder for a model trained with it.
+
+    An empty text has no pieces; a null text gives nulls. Repeated rows are encoded alike, and an
+    empty table gives no rows. A text may be one very long word: time and memory grow in
+    proportion to it. The new columns replace others of their names. Other columns pass through.
     """
-    kept = documents.drop("pieces", "score", "alternatives")
+    kept = documents.drop("pieces", "score", "alternatives", "restored")
     added = [
         T.StructField("pieces", T.ArrayType(T.IntegerType())),
         T.StructField("score", T.DoubleType()),
         T.StructField("alternatives", T.ArrayType(_ALTERNATIVE)),
+        T.StructField("restored", T.BooleanType()),
     ]
     schema = T.StructType([*kept.schema.fields, *added])
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(shared.value)
+        segmenter, table = Segmenter(shared.value), piece_bytes(shared.value)
         known = _Words(segmenter)
         for batch in sliced(batches, limit=SLICE_BYTES):
             if len(known) > CACHED_WORDS:
@@ -252,12 +291,14 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, n_best: int = 3) -> Dat
                 for d, (words, a, b) in enumerate(zip(split, bounds[:-1], bounds[1:], strict=True))
             ]
             missing = np.array([t is None for t in texts])
+            back = [t is not None and decoded(table, pieces[a:b]) == t for t, a, b in zip(texts, offsets, offsets[1:], strict=False)]
             yield pa.RecordBatch.from_arrays(
                 [
                     *batch.columns,
                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(pieces), mask=pa.array(missing)),
                     pa.array(np.diff(scores), mask=missing),
                     pa.array([None if m else o for o, m in zip(others, missing, strict=True)], _ARROW_ALTERNATIVES),
+                    pa.array(back, mask=missing),
                 ],
                 names=schema.names,
             )
@@ -274,11 +315,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, column: str = "decoded")
     """``encoded`` with the text of its ``pieces``; null pieces give null."""
     kept = encoded.drop(column)
     schema = T.StructType([*kept.schema.fields, T.StructField(column, T.StringType())])
-    table = []
-    for piece in vocabulary.pieces:
-        byte = _BYTE.fullmatch(piece)
-        table.append(bytes([int(byte[1], 16)]) if byte else piece.encode())
-    shared = encoded.sparkSession.sparkContext.broadcast(table)
+    shared = encoded.sparkSession.sparkContext.broadcast(piece_bytes(vocabulary))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, limit=SLICE_BYTES):

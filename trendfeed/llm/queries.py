@@ -130,12 +130,8 @@ def piece_vocabulary() -> pieces.Vocabulary:
 def document_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document as piece ids, with the next best ways to cut it, and whether decoding
     gives the text back."""
-    vocabulary = piece_vocabulary()
-    encoded = pieces.encode(_table(spark, base_dir, "documents").select("doc_id", "text"), vocabulary)
-    decoded = pieces.decode(encoded, vocabulary)
-    return decoded.select(
-        "doc_id", "pieces", "score", "alternatives", F.col("decoded").eqNullSafe(F.col("text")).alias("restored")
-    )
+    encoded = pieces.encode(_table(spark, base_dir, "documents").select("doc_id", "text"), piece_vocabulary())
+    return encoded.drop("text")
 
 
 def document_fill_in_middle(spark: SparkSession, base_dir: str) -> DataFrame:

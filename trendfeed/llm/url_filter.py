@@ -3,16 +3,20 @@
 A rule is a host with a path prefix, written like ``example.com/en/``, and holds for the
 host and its subdomains. The longest fitting rule decides.
 
-Pages that no rule decides are judged by their template. A template is a host with up to
-``DEPTH`` path segments, where variable segments are wildcards:
+Pages that no rule decides are judged by their template: the host with the path's segments, where
+variable ones are wildcards. The first ``DEPTH - 1`` segments are levels of a tree and the rest of
+the path is one more. Segments that hold a digit are one branch from the start. On each level,
+branches of a node join a wildcard if
 
-- a segment with a digit is variable from the start;
-- so are all branches of a node that has more than ``MAX_BRANCHES`` of them;
-- labelled branches of one node whose share of blocked pages doesn't differ significantly
-  from the node's are merged into the wildcard too.
+- no page below them has a label, or
+- they are labelled, as others are, and their share of blocked pages doesn't differ significantly
+  from the node's.
 
-A template is rejected if its smoothed share of blocked pages, among those that have a
-label, reaches ``PURITY``. Without labels that share is a half, so unknown templates stay.
+A branch that joins a wildcard counts as at most one page there, so that one large blocked
+section can't condemn the others, however many they are.
+
+A template is rejected if its smoothed share of blocked pages, among those that have a label,
+reaches ``PURITY``. Without labels that share is a half, so unknown templates stay.
 
 Only counts per template go through the tree, never single pages.
 """
@@ -26,10 +30,11 @@ from pyspark.sql import functions as F
 
 from trendfeed.session import reliable_checkpoint
 
-DEPTH = 3
-MAX_BRANCHES = 50
+DEPTH = 4
 PURITY = 0.8
 SIGNIFICANT_Z = 1.96
+# What stands for variable segments; no path holds a question mark, and no other segment is "0".
+WILDCARD, NUMBERED = "?", "0"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -58,27 +63,38 @@ def template_verdicts(counts: DataFrame) -> DataFrame:
     """Judge templates from ``host, template, labelled, blocked``: the path's segments as an
     array with their counts of labelled and blocked pages. Adds ``rejected``."""
     levels = [f"_s{i}" for i in range(DEPTH)]
-    tree = counts.select("*", *[F.coalesce(F.get("template", F.lit(i)), F.lit("")).alias(s) for i, s in enumerate(levels)])
+    segments = [F.coalesce(F.get("template", F.lit(i)), F.lit("")) for i in range(DEPTH - 1)]
+    rest = F.array_join(F.slice("template", DEPTH, F.greatest(F.size("template") - DEPTH + 1, F.lit(0))), "/")
+    tree = counts.select(
+        "host",
+        "template",
+        *[F.col(c).cast("double").alias(c) for c in ("labelled", "blocked")],
+        *[s.alias(level) for s, level in zip([*segments, rest], levels, strict=True)],
+    )
     for i, level in enumerate(levels):
         node = ["host", *levels[:i]]
         branches = tree.groupBy(*node, level).agg(F.sum("labelled").alias("_n"), F.sum("blocked").alias("_k"))
         nodes = branches.groupBy(*node).agg(
-            F.count("*").alias("_branches"), F.sum("_n").alias("_node_n"), F.sum("_k").alias("_node_k")
+            F.count_if(F.col("_n") > 0).alias("_known"), F.sum("_n").alias("_node_n"), F.sum("_k").alias("_node_k")
         )
-        # Null without labels, and then not alike.
         share = F.try_divide("_node_k", "_node_n")
         spread = F.sqrt(F.try_divide(share * (1 - share), F.col("_n")))
-        alike = F.abs(F.try_divide("_k", "_n") - share) <= SIGNIFICANT_Z * spread
-        variable = (F.col("_branches") > MAX_BRANCHES) | ((F.col("_branches") > 1) & alike)
+        alike = F.abs(F.try_divide("_k", "_n") - share) <= SIGNIFICANT_Z * spread + 1e-9
+        variable = (F.col("_n") == 0) | ((F.col("_known") > 1) & alike)
         merged = branches.join(nodes, node).select(
-            *node, level, F.when(F.coalesce(variable, F.lit(False)), F.lit("*")).otherwise(F.col(level)).alias("_merged")
+            *node,
+            level,
+            F.when(variable, F.lit(WILDCARD)).otherwise(F.col(level)).alias("_merged"),
+            F.when(variable, F.greatest("_n", F.lit(1.0))).otherwise(1.0).alias("_weight"),
         )
         # Each level reads the last one several times, so it starts from a written table.
         tree = reliable_checkpoint(
-            tree.join(merged, [*node, level]).withColumn(level, F.col("_merged")).drop("_merged")
+            tree.join(merged, [*node, level])
+            .withColumns({level: F.col("_merged"), "labelled": F.col("labelled") / F.col("_weight"), "blocked": F.col("blocked") / F.col("_weight")})
+            .drop("_merged", "_weight")
         )
     judged = tree.groupBy("host", *levels).agg(
-        ((F.sum("blocked") + 1) / (F.sum("labelled") + 2) >= PURITY).alias("rejected")
+        ((F.sum("blocked") + 1) / (F.sum("labelled") + 2) >= PURITY - 1e-9).alias("rejected")
     )
     return tree.join(judged, ["host", *levels]).select("host", "template", "rejected")
 
@@ -91,11 +107,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     rows; other columns are ignored.
     """
     host, path = F.col("host"), F.col("path")
-    segments = F.slice(F.split(F.substring_index(path, "/", DEPTH + 1), "/"), 2, DEPTH)
+    segments = F.split(F.regexp_replace(path, "^/", ""), "/")
     parsed = (
         pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
         .withColumn("_rule", fitting_rule(host, path, rules))
-        .withColumn("template", F.transform(segments, lambda s: F.when(s.rlike("[0-9]"), F.lit("*")).otherwise(s)))
+        .withColumn("template", F.transform(segments, lambda s: F.when(s.rlike("[0-9]"), F.lit(NUMBERED)).otherwise(s)))
     )
     verdict = F.col("_rule.verdict")
     counts = parsed.groupBy("host", "template").agg(
