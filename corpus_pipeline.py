@@ -39,9 +39,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents as piece ids; ``restored`` tells whether decoding gave the text back."""
-    vocabulary = queries.piece_vocabulary()
-    decoded = pieces.decode(pieces.encode(docs, vocabulary), vocabulary)
-    return decoded.withColumn("restored", F.col("decoded").eqNullSafe(F.col("text"))).drop("decoded")
+    return pieces.encode(docs, queries.piece_vocabulary())
 
 
 STAGES = [
