@@ -59,15 +59,16 @@ def strip_boilerplate(
         F.struct("*").alias("row"), F.col("doc_id").alias("doc"), F.xxhash64("text").alias("text_hash")
     )
     distinct = F.array_distinct(F.split("text", "\n"))
-    site_hash = F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site")
+    # What concerns the whole text is computed before its lines are told apart, so once.
+    whole = documents.select(
+        "doc_id",
+        F.xxhash64("text").alias("text_hash"),
+        F.when(F.col(site).isNotNull(), F.xxhash64(site)).alias("site"),
+        F.length(F.array_join(distinct, "")).alias("size"),
+        distinct.alias("distinct"),
+    )
     lines = (
-        documents.select(
-            "doc_id",
-            F.xxhash64("text").alias("text_hash"),
-            site_hash,
-            F.length(F.array_join(distinct, "")).alias("size"),
-            F.explode(distinct).alias("line_text"),
-        )
+        whole.select("doc_id", "text_hash", "site", "size", F.explode("distinct").alias("line_text"))
         .where(F.length(F.trim("line_text")) >= min_chars)
         .select("doc_id", "text_hash", "site", "size", _line_hash(F.col("line_text")).alias("line"), F.length("line_text").alias("chars"))
     )
