@@ -37,7 +37,8 @@ SCALE = 2_000_000
 
 SLOT_BITS = 25
 NEVER = 255
-_LENGTH_BITS = np.uint64(3)  # the lowest bits of a phrase's hash hold its length less one
+# The two highest bits of a phrase's hash hold its length less one, so no slot has two lengths.
+_LENGTH_AT = 62
 
 _BYTES = np.arange(256)
 PIECE_END = np.isin(_BYTES, [ord(c) for c in ".,;:!?\n\v\f\r"])
@@ -66,11 +67,11 @@ def _language_words(batch: pa.RecordBatch) -> tuple[Words, np.ndarray, np.ndarra
     return words, row, mix(words.hashes() ^ np.repeat(language[row], np.diff(words.first))) | np.uint64(1)
 
 
-def _phrases(hashes: np.ndarray, left: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _phrases(hashes: np.ndarray, left: np.ndarray, lengths: range) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per length: a hash of the phrase from each word on, and whether its piece has enough words
     left for it."""
-    for length in range(1, longest + 1):
-        yield length, chained(hashes, length) & ~_LENGTH_BITS | np.uint64(length - 1), left >= length
+    for length in lengths:
+        yield length, chained(hashes, length) >> np.uint64(2) | np.uint64((length - 1) << _LENGTH_AT), left >= length
 
 
 def _hashed(documents: DataFrame) -> DataFrame:
@@ -94,9 +95,11 @@ def _looked_up(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return table[(hashes >> np.uint64(65 - len(table).bit_length())).astype(np.int64)]
 
 
-def _counted(hashed: DataFrame, since: Broadcast, step: int, shards: int, longest: int) -> DataFrame:
+def _counted(hashed: DataFrame, since: Broadcast, step: int, shards: int, due_lengths: list[int]) -> DataFrame:
     """How often each phrase that is due in this step occurs: ``phrase`` (its hash), ``joined``
-    (the step it joined in) and ``n``."""
+    (the step it joined in) and ``n``. Phrases of other lengths than ``due_lengths`` are not due."""
+    # What joined is told by the phrases that are one word shorter.
+    lengths = range(max(1, min(due_lengths) - 1), max(due_lengths) + 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = since.value
@@ -107,9 +110,12 @@ def _counted(hashed: DataFrame, since: Broadcast, step: int, shards: int, longes
             ends = np.flatnonzero(hashes == 0)
             left = np.repeat(ends, np.diff(ends, prepend=-1)) - np.arange(len(hashes))
             shorter = None
-            for _, phrase, whole in _phrases(hashes, left, longest):
+            for length, phrase, whole in _phrases(hashes, left, lengths):
                 own = _looked_up(seen, phrase)
-                if shorter is None:
+                if length not in due_lengths:
+                    shorter = own
+                    continue
+                if length == 1:
                     joined = np.zeros(len(own), np.uint8)
                 else:
                     joined = np.maximum(shorter, np.append(shorter[1:], NEVER).astype(np.uint8))
@@ -133,11 +139,13 @@ def frequent_slots(
     _hashed(documents).write.partitionBy("shard").parquet(path)
     hashed = spark.read.schema("words binary, shard int").parquet(path)
     since = np.full(1 << SLOT_BITS, NEVER, np.uint8)
-    pending, last_joined, step = None, 0, 0
-    while step < last_joined + shards:
+    pending, step = None, 0
+    # The latest step in which phrases of each length joined: words at once, others when found.
+    joined = {length: 0 if length == 1 else -shards for length in range(1, longest + 1)}
+    while due_lengths := [length for length, latest in joined.items() if latest + shards > step]:
         scanned = hashed.where(F.col("shard") == step % shards).select("words")
         known = spark.sparkContext.broadcast(since)
-        counts = _counted(scanned, known, step, shards, longest)
+        counts = _counted(scanned, known, step, shards, due_lengths)
         if pending is not None:
             counts = counts.union(pending)
         total = counts.groupBy("phrase").agg(F.min("joined").alias("joined"), F.sum("n").alias("n"))
@@ -149,19 +157,18 @@ def frequent_slots(
         pending = total.where(F.col("n") < min_count)
         # One bit per slot: the size is bounded, however many phrases there are.
         slot = F.shiftrightunsigned("phrase", 64 - SLOT_BITS) + 1
-        shorter = F.col("phrase").bitwiseAND(F.lit(3)) < longest - 1
+        length = F.expr(f"shiftleft(1, cast(shiftrightunsigned(phrase, {_LENGTH_AT}) as int))")
         bitmaps = (
             total.where(F.col("n") >= min_count)
             .groupBy(F.bitmap_bucket_number(slot).alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"), F.max(shorter).alias("shorter"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"), F.bit_or(length).alias("lengths"))
         )
         step += 1
         for found in bitmaps.collect():
             at = np.flatnonzero(np.unpackbits(np.frombuffer(found.bits, np.uint8), bitorder="little"))
             at += (found.bucket - 1) * 8 * len(found.bits)
             since[at[since[at] == NEVER]] = step
-            if found.shorter:
-                last_joined = step
+            joined.update({n + 1: step for n in range(1, longest) if found.lengths >> (n - 1) & 1})
     return since
 
 
@@ -204,7 +211,7 @@ def phrase_counts(
             nothing = [pa.array([""] * len(batch)), pa.array(np.zeros(len(batch), np.int32))]
             yield pa.RecordBatch.from_arrays([langs, *nothing, pa.array(sizes)], names)
             row_of_word = np.repeat(row, np.diff(words.first))
-            for length, phrase, whole in _phrases(hashes, words.left_in_document(), longest):
+            for length, phrase, whole in _phrases(hashes, words.left_in_document(), range(1, longest + 1)):
                 places = np.flatnonzero(whole & _looked_up(known.value, phrase))
                 places = places[np.argsort(phrase[places])]
                 first = np.flatnonzero(np.diff(phrase[places], prepend=0))
