@@ -79,7 +79,8 @@ def _hashed(documents: DataFrame) -> DataFrame:
     are split only once for the whole cycle. ``documents`` has text, lang_hash and shard."""
 
     def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        # Small slices, as the writer that follows sorts its rows by shard in the same memory.
+        for batch in sliced(batches, limit=2_000_000):
             words, row, hashes = _language_words(batch)
             marked = np.insert(hashes, words.first[1:], 0)
             pieces = np.searchsorted(row, np.arange(len(batch) + 1))  # those before each document
