@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendfeed.functions import hour_start, iso_instant, response_item_structs, response_items, utc_date
-from trendfeed.operators.ordering import number_within
+from trendfeed.operators.ordering import number_within, weight_before
 from trendfeed.operators.responses import (
     DEFAULT_CHART,
     chart_polls,
@@ -236,3 +236,30 @@ def daily_summary(polls: DataFrame) -> DataFrame:
         F.count("_pos").alias("items"),
         F.countDistinct(F.get_json_object("_item", "$.id")).alias("videos"),
     )
+
+
+def region_flow(polls: DataFrame, chart: str = DEFAULT_CHART) -> DataFrame:
+    """Per ordered pair of regions: the videos that charted in the first before the second, and the
+    median of the hours between (``median_hours``).
+
+    A video enters a region with the earliest poll that holds it. Its entries, at most one per
+    region, are compared within one row. The median comes from counts per time lag, which are
+    few beside the videos, as polls run at set times.
+    """
+    entered = _items_with_ids(polls, chart).groupBy("video_id", "region_code").agg(F.min("polled_at").alias("at"))
+    entries = entered.groupBy("video_id").agg(F.collect_list(F.struct("at", "region_code")).alias("entries"))
+    first = entries.select("entries", F.explode("entries").alias("first"))
+    later = first.select("first", F.explode(F.filter("entries", lambda entry: entry["at"] > F.col("first")["at"])).alias("later"))
+    pair = ["from_region", "to_region"]
+    lags = later.select(
+        F.col("first")["region_code"].alias("from_region"),
+        F.col("later")["region_code"].alias("to_region"),
+        (F.unix_micros(F.col("later")["at"]) - F.unix_micros(F.col("first")["at"])).alias("lag"),
+    )
+    counts = lags.groupBy(*pair, "lag").agg(F.count(F.lit(1)).alias("n"))
+    placed = weight_before(counts, pair, "lag", "n", F.floor(F.col("lag") / F.lit(_MICROS_PER_HOUR)), "before", "videos")
+    reached = (F.col("before") + F.col("n")) * 2
+    lower, upper = (F.min(F.when(condition, F.col("lag"))) for condition in (reached >= F.col("videos"), reached > F.col("videos")))
+    return placed.groupBy(*pair).agg(
+        F.max("videos").alias("videos"), ((lower + upper) / F.lit(2.0 * _MICROS_PER_HOUR)).alias("median_hours")
+    )

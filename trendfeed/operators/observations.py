@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendfeed.functions import iso_instant, published_form, utc_date
+from trendfeed.operators.ingest import ITEM, with_item
 from trendfeed.operators.ordering import global_positions
 from trendfeed.schemas import OBSERVATION_COLUMNS
 from trendfeed.session import reliable_checkpoint
 
 TOP_VIDEOS = 20
+KEPT_DAYS = 30
 
 
 def dedupe(observations: DataFrame) -> DataFrame:
@@ -134,3 +136,18 @@ def published_format_audit(observations: DataFrame) -> DataFrame:
     return observations.groupBy(published_form(F.col("published_at")).alias("form")).agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("video_id").alias("videos")
     )
+
+
+def without_expired(observations: DataFrame, messages: DataFrame, days: int = KEPT_DAYS) -> DataFrame:
+    """The observations of videos that the topic reported in the ``days`` before its newest message.
+
+    Rows keep their columns and their number. Those without a video id, or of a video that no
+    message names, go. An empty topic says nothing about any video, so every row stays. Only the
+    recent messages are parsed.
+    """
+    newest = messages.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+    if newest is None:
+        return observations
+    start = F.timestamp_micros(F.lit(newest - days * 86_400_000_000))
+    recent = with_item(messages.where(F.col("timestamp") >= start)).select(F.col(ITEM)["id"].alias("video_id"))
+    return observations.join(recent.distinct(), "video_id", "left_semi").select(*observations.columns)

@@ -86,6 +86,31 @@ def max_before(
     )
 
 
+def weight_before(df: DataFrame, group: list[str], order: str, weight: str, bucket: Column, before: str, total: str) -> DataFrame:
+    """Add the sum of ``weight`` over the rows of the same group strictly earlier in ``order`` as
+    ``before``, and over the whole group as ``total``.
+
+    ``order`` has no equal values within a group, and ``bucket`` must not decrease along it.
+    """
+    inside = Window.partitionBy(*group, "_bucket").orderBy(order)
+    whole_bucket = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    tagged = (
+        df.withColumn("_bucket", bucket)
+        .withColumn("_inside", F.sum(weight).over(inside))
+        .withColumn("_place", F.row_number().over(inside))
+        .withColumn("_weight", F.sum(weight).over(whole_bucket))
+    )
+    across = Window.partitionBy(*group)
+    summary = tagged.where(F.col("_place") == 1).select(
+        *group,
+        "_bucket",
+        (F.sum("_weight").over(across.orderBy("_bucket")) - F.col("_weight")).alias("_earlier"),
+        F.sum("_weight").over(across).alias(total),
+    )
+    joined = _null_safe_join(tagged.drop("_place", "_weight"), summary, [*group, "_bucket"])
+    return joined.withColumn(before, F.col("_earlier") + F.col("_inside") - F.col(weight)).drop("_bucket", "_inside", "_earlier")
+
+
 def neighbour(
     df: DataFrame, group: list[str], order: str, value: Column, bucket: Column, name: str, following: bool = False
 ) -> DataFrame:

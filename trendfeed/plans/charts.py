@@ -49,6 +49,11 @@ def tag_trends(spark: SparkSession, base_dir: str) -> DataFrame:
     return charts.tag_trends(polls(spark, base_dir))
 
 
+def trend_flow_between_regions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per pair of regions: videos that charted in one before the other, and how much later."""
+    return charts.region_flow(polls(spark, base_dir))
+
+
 def region_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Videos charted in two or more regions, with the regions and polls holding them."""
     return charts.region_overlap(polls(spark, base_dir))
@@ -171,3 +176,15 @@ per_day AS (
 SELECT t.region_code, t.day, t.tag, t.videos, t.videos - coalesce(y.videos, 0) AS change
 FROM per_day t LEFT JOIN per_day y ON y.region_code = t.region_code AND y.tag = t.tag AND y.day = t.day - 1
 """
+
+TREND_FLOW_BETWEEN_REGIONS_SQL = f"""
+WITH {RESPONSE_ITEMS},
+entered AS (
+  SELECT region_code, video_id, epoch_us(min(polled_at)) AS entry
+  FROM chart_items WHERE chart = 'mostPopular' AND video_id IS NOT NULL GROUP BY ALL
+)
+SELECT a.region_code AS from_region, b.region_code AS to_region, count(*) AS videos,
+       median((b.entry - a.entry) / 3600000000.0) AS median_hours
+FROM entered a JOIN entered b ON a.video_id = b.video_id AND a.entry < b.entry
+GROUP BY ALL
+"""

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendfeed.operators import approx, observations as obs
-from trendfeed.plans.sql_fragments import iso_instant
-from trendfeed.plans.tables import observations
+from trendfeed.plans.sql_fragments import OBSERVATION_LIST, PARSED_MESSAGES, iso_instant
+from trendfeed.plans.tables import messages, observations
 from trendfeed.session import new_run_dir
 
 
@@ -62,6 +62,16 @@ def approx_top_channels(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.top_channels(observations(spark, base_dir))
 
 
+def expire_observations(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Write the table without the videos that the topic has not reported for 30 days.
+
+    The result is a new table; the old one stays as it is, so a run that fails costs nothing.
+    """
+    output = output or new_run_dir(spark, "expire_observations")
+    obs.without_expired(observations(spark, base_dir), messages(spark, base_dir)).write.parquet(output)
+    return spark.read.parquet(output)
+
+
 # Reference SQL (DuckDB) of the jobs above, over the tables registered as views.
 VIDEO_PEAK_STATS_SQL = """
 SELECT video_id, count(*) AS observations, max(views) AS peak_views, max(likes) AS peak_likes,
@@ -143,3 +153,11 @@ FROM (SELECT channel_title, count(*) AS n FROM trend_observations
       WHERE channel_title IS NOT NULL GROUP BY channel_title)
 ORDER BY n DESC, channel_title ASC LIMIT 10
 """
+
+EXPIRE_OBSERVATIONS_SQL = f"""
+WITH {PARSED_MESSAGES},
+newest AS (SELECT max("timestamp") AS latest FROM trend_messages),
+reported AS (SELECT video_id FROM flat_messages, newest WHERE "timestamp" >= latest - to_hours(30 * 24) AND video_id IS NOT NULL)
+SELECT {OBSERVATION_LIST} FROM trend_observations
+WHERE video_id IN (SELECT video_id FROM reported) OR (SELECT latest FROM newest) IS NULL
+"""

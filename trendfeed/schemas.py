@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -108,3 +109,15 @@ MESSAGE_SCHEMA = StructType(
         StructField("timestampType", IntegerType()),
     ]
 )
+
+# Chart places and views per video and day.
+DAILY_FACTS_SCHEMA = StructType(
+    [
+        StructField("day", DateType()),
+        StructField("video_id", StringType()),
+        StructField("regions", LongType()),
+        StructField("best_pos", IntegerType()),
+        StructField("views", LongType()),
+        StructField("gained", LongType()),
+    ]
+)
