@@ -39,6 +39,8 @@ SLOT_BITS = 25
 NEVER = 255
 # The two highest bits of a phrase's hash hold its length less one, so no slot has two lengths.
 _LENGTH_AT = 62
+# Texts are worked on in small slices, as each takes up to about twenty times its size in memory.
+SLICE_BYTES = 1_000_000
 
 _BYTES = np.arange(256)
 PIECE_END = np.isin(_BYTES, [ord(c) for c in ".,;:!?\n\v\f\r"])
@@ -79,8 +81,7 @@ def _hashed(documents: DataFrame) -> DataFrame:
     are split only once for the whole cycle. ``documents`` has text, lang_hash and shard."""
 
     def hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Small slices, as the writer that follows sorts its rows by shard in the same memory.
-        for batch in sliced(batches, limit=2_000_000):
+        for batch in sliced(batches, limit=SLICE_BYTES):
             words, row, hashes = _language_words(batch)
             marked = np.insert(hashes, words.first[1:], 0)
             pieces = np.searchsorted(row, np.arange(len(batch) + 1))  # those before each document
@@ -104,7 +105,7 @@ def _counted(hashed: DataFrame, since: Broadcast, step: int, shards: int, due_le
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = since.value
-        for batch in sliced(batches, "words"):
+        for batch in sliced(batches, "words", SLICE_BYTES):
             words = batch.column("words").cast(pa.large_binary())
             bounds = np.frombuffer(words.buffers()[1], np.int64)[words.offset : words.offset + len(words) + 1]
             hashes = np.frombuffer(words.buffers()[2], np.uint8)[bounds[0] : bounds[-1]].view(np.uint64)
@@ -205,7 +206,7 @@ def phrase_counts(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["lang", "phrase", "words", "n"]
-        for batch in sliced(batches):
+        for batch in sliced(batches, limit=SLICE_BYTES):
             langs = batch.column(2)
             words, row, hashes = _language_words(batch)
             sizes = np.bincount(row, np.diff(words.first), len(batch)).astype(np.int64)
