@@ -6,6 +6,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from trendfeed.llm import phrases, queries
 
 
@@ -65,6 +68,25 @@ def test_shared_slots_change_no_result(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == plain_version(rows, 25, 4, 2000)
 
 
+def test_a_phrase_is_described_once_however_many_slices_hold_it():
+    tally = phrases._Tally()
+    for hashes, n, new in (([3, 9], [1, 2], [True, True]), ([1, 3, 7], [5, 10, 1], [True, False, True]), ([9], [4], [False])):
+        found = tally.add(np.array(hashes, np.uint64), np.array(n))
+        assert found.tolist() == new
+        tally.described.append([pa.array(np.array(hashes)[found])])
+    rows = [row for batch in tally.batches(["phrase", "n"]) for row in batch.to_pylist()]
+    assert [(row["phrase"], row["n"]) for row in rows] == [(3, 11), (9, 6), (1, 5), (7, 1)]
+
+
+def test_many_small_slices_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SLICE_BYTES", 2_000)
+    monkeypatch.setattr(phrases, "HELD_PHRASES", 100)
+    rows = list(made_up_texts(random.Random(10)))
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(1)
+    found = phrases.collocations(documents, min_count=25)
+    assert sorted(map(tuple, found.collect())) == plain_version(rows, 25, 4, 2000)
+
+
 def test_no_documents_give_no_phrases(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string, lang string").write.parquet(f"{scratch}/documents.parquet")
     assert queries.document_collocations(spark, scratch).collect() == []

@@ -41,6 +41,8 @@ NEVER = 255
 _LENGTH_AT = 62
 # Texts are worked on in small slices, as each takes up to about twenty times its size in memory.
 SLICE_BYTES = 1_000_000
+# In the last scan a task adds up the counts of its slices over about this many phrases.
+HELD_PHRASES = 500_000
 
 _BYTES = np.arange(256)
 PIECE_END = np.isin(_BYTES, [ord(c) for c in ".,;:!?\n\v\f\r"])
@@ -183,6 +185,32 @@ def _strings(words: Words, at: np.ndarray, length: int) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(at), *buffers[1:]).cast(pa.string())
 
 
+class _Tally:
+    """Counts of phrases of one length over many slices; the text of each is taken only once."""
+
+    def __init__(self) -> None:
+        self.hashes, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # by hash
+        self.n, self.described = np.zeros(0, np.int64), []  # by first sight
+
+    def add(self, hashes: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Add the counts of distinct, sorted phrases. Tells which are new; the caller then
+        appends their other columns to ``described``."""
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.append(self.hashes, np.uint64(0))[at] != hashes
+        self.n[self.place[at[~new]]] += n[~new]
+        self.place = np.insert(self.place, at[new], len(self.n) + np.arange(np.count_nonzero(new)))
+        self.hashes = np.insert(self.hashes, at[new], hashes[new])
+        self.n = np.append(self.n, n[new])
+        return new
+
+    def batches(self, names: list[str]) -> Iterator[pa.RecordBatch]:
+        start = 0
+        for columns in self.described:
+            stop = start + len(columns[0])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(self.n[start:stop])], names)
+            start = stop
+
+
 def phrase_counts(
     documents: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST, shards: int = SHARDS
 ) -> DataFrame:
@@ -206,6 +234,7 @@ def phrase_counts(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["lang", "phrase", "words", "n"]
+        tallies = [_Tally() for _ in range(longest)]
         for batch in sliced(batches, limit=SLICE_BYTES):
             langs = batch.column(2)
             words, row, hashes = _language_words(batch)
@@ -216,11 +245,18 @@ def phrase_counts(
             for length, phrase, whole in _phrases(hashes, words.left_in_document(), range(1, longest + 1)):
                 places = np.flatnonzero(whole & _looked_up(known.value, phrase))
                 places = places[np.argsort(phrase[places])]
-                first = np.flatnonzero(np.diff(phrase[places], prepend=0))
+                first = np.flatnonzero(np.diff(phrase[places], prepend=np.uint64(0)))
                 at, n = places[first], np.diff(first, append=len(places))
+                at = at[tallies[length - 1].add(phrase[at], n)]
                 lengths = pa.array(np.full(len(at), length, np.int32))
-                found = [langs.take(pa.array(row_of_word[at])), _strings(words, at, length), lengths, pa.array(n)]
-                yield pa.RecordBatch.from_arrays(found, names)
+                described = [langs.take(pa.array(row_of_word[at])), _strings(words, at, length), lengths]
+                tallies[length - 1].described.append(described)
+            if sum(len(tally.n) for tally in tallies) >= HELD_PHRASES:
+                for tally in tallies:
+                    yield from tally.batches(names)
+                tallies = [_Tally() for _ in range(longest)]
+        for tally in tallies:
+            yield from tally.batches(names)
 
     counted = dealt.select("text", "lang_hash", "lang").mapInArrow(count, "lang string, phrase string, words int, n long")
     total = counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
