@@ -78,6 +78,24 @@ def test_a_phrase_is_described_once_however_many_slices_hold_it():
     assert [(row["phrase"], row["n"]) for row in rows] == [(3, 11), (9, 6), (1, 5), (7, 1)]
 
 
+def test_more_partitions_hand_on_no_more_rows(spark):
+    cores = spark.sparkContext.defaultParallelism
+    documents = spark.range(40 * cores).selectExpr("'a b c d' AS text", "7L AS lang_hash", "'en' AS lang")
+    slots = np.ones(1 << 16, bool)
+    found = phrases._partial_counts(documents.repartition(10 * cores), spark.sparkContext.broadcast(slots), 4)
+    rows = found.where("words > 0").collect()
+    assert len(rows) <= cores * 10  # "a b c d" holds ten phrases
+    assert sum(row.n for row in rows) == 40 * cores * 10
+
+
+def test_a_phrase_of_rare_words_is_not_counted_for_its_slot(spark):
+    documents = spark.createDataFrame([("a b c d", 7, "en")], "text string, lang_hash long, lang string")
+    slots = np.ones(1 << 16, bool)
+    slots[: len(slots) // 4] = False  # those of single words
+    found = phrases._partial_counts(documents, spark.sparkContext.broadcast(slots), 4)
+    assert [tuple(row) for row in found.collect()] == [("en", "", 0, 4)]
+
+
 def test_many_small_slices_change_no_result(spark, monkeypatch):
     monkeypatch.setattr(phrases, "SLICE_BYTES", 2_000)
     monkeypatch.setattr(phrases, "HELD_PHRASES", 100)

@@ -42,7 +42,7 @@ _LENGTH_AT = 62
 # Texts are worked on in small slices, as each takes up to about twenty times its size in memory.
 SLICE_BYTES = 1_000_000
 # In the last scan a task adds up the counts of its slices over about this many phrases.
-HELD_PHRASES = 500_000
+HELD_PHRASES = 1_000_000
 
 _BYTES = np.arange(256)
 PIECE_END = np.isin(_BYTES, [ord(c) for c in ".,;:!?\n\v\f\r"])
@@ -211,26 +211,9 @@ class _Tally:
             start = stop
 
 
-def phrase_counts(
-    documents: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST, shards: int = SHARDS
-) -> DataFrame:
-    """All phrases of up to ``longest`` words (at most 4) that occur at least ``min_count`` times
-    in their language: ``lang``, ``phrase`` (words joined by a space), ``words`` and ``n``. Each
-    language has one more row with ``words`` 0, an empty phrase and the number of all its words.
-
-    Words are runs of characters other than spaces and tabs, with A-Z in lower case; no phrase
-    reaches over a punctuation mark (``.,;:!?``) or a line's end. Repeated documents count as
-    often as they occur, a null text as empty, and a null language as ``und``.
-    """
-    spark = documents.sparkSession
-    lang = F.coalesce(F.col("lang"), F.lit(UNKNOWN))
-    dealt = documents.where(F.col("text").isNotNull()).select(
-        "text",
-        F.xxhash64(lang).alias("lang_hash"),
-        lang.alias("lang"),
-        F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int").alias("shard"),
-    )
-    known = spark.sparkContext.broadcast(frequent_slots(dealt, min_count, longest, shards) != NEVER)
+def _partial_counts(dealt: DataFrame, known: Broadcast, longest: int) -> DataFrame:
+    """Numbers to be added up, with the columns of :func:`phrase_counts`, for all phrases whose slots
+    are ``known``. ``dealt`` has text, lang_hash and lang."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["lang", "phrase", "words", "n"]
@@ -242,8 +225,11 @@ def phrase_counts(
             nothing = [pa.array([""] * len(batch)), pa.array(np.zeros(len(batch), np.int32))]
             yield pa.RecordBatch.from_arrays([langs, *nothing, pa.array(sizes)], names)
             row_of_word = np.repeat(row, np.diff(words.first))
+            frequent = np.ones(len(hashes) + 1, bool)
             for length, phrase, whole in _phrases(hashes, words.left_in_document(), range(1, longest + 1)):
-                places = np.flatnonzero(whole & _looked_up(known.value, phrase))
+                # Both subphrases of a frequent phrase are frequent; this drops most that only share a slot.
+                frequent[:-1] &= frequent[1:] & whole & _looked_up(known.value, phrase)
+                places = np.flatnonzero(frequent[:-1])
                 places = places[np.argsort(phrase[places])]
                 first = np.flatnonzero(np.diff(phrase[places], prepend=np.uint64(0)))
                 at, n = places[first], np.diff(first, append=len(places))
@@ -258,8 +244,34 @@ def phrase_counts(
         for tally in tallies:
             yield from tally.batches(names)
 
-    counted = dealt.select("text", "lang_hash", "lang").mapInArrow(count, "lang string, phrase string, words int, n long")
-    total = counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    # Every task hands on most phrases once, so their rows would grow with the square of the input
+    # if the tasks grew in number with it. One task per core keeps them in proportion as long as a
+    # task can hold all phrases; beyond HELD_PHRASES it hands on the same phrases several times.
+    scanned = dealt.select("text", "lang_hash", "lang").coalesce(dealt.sparkSession.sparkContext.defaultParallelism)
+    return scanned.mapInArrow(count, "lang string, phrase string, words int, n long")
+
+
+def phrase_counts(
+    documents: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST, shards: int = SHARDS
+) -> DataFrame:
+    """All phrases of up to ``longest`` words (at most 4) that occur at least ``min_count`` times
+    in their language: ``lang``, ``phrase`` (words joined by a space), ``words`` and ``n``. Each
+    language has one more row with ``words`` 0, an empty phrase and the number of all its words.
+
+    Words are runs of characters other than spaces and tabs, with A-Z in lower case; no phrase
+    reaches over a punctuation mark (``.,;:!?``) or a line's end. Repeated documents count as
+    often as they occur, a null text as empty, and a null language as ``und``.
+    """
+    spark = documents.sparkSession
+    lang = F.coalesce(F.col("lang"), F.lit(UNKNOWN))
+    dealt = documents.where(F.col("text").isNotNull()).select(
+        "text",
+        F.xxhash64(lang).alias("lang_hash"),
+        lang.alias("lang"),
+        F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int").alias("shard"),
+    )
+    known = spark.sparkContext.broadcast(frequent_slots(dealt, min_count, longest, shards) != NEVER)
+    total = _partial_counts(dealt, known, longest).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
     return total.where((F.col("n") >= min_count) | (F.col("words") == 0))
 
 
