@@ -35,6 +35,11 @@ def test_parsing_jobs_parse_each_text_once_and_shuffle_nothing(spark):
     assert "Exchange" not in plan
 
 
+def test_field_census_decodes_each_message_once(spark):
+    plan = _plan(topic.unknown_field_census(spark, data_dir("sf0.001")))
+    assert plan.count("makeValid") == 1
+
+
 def test_chart_selection_pushes_filters_to_scan(spark):
     plan = _plan(responses.chart_selection(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(chart), IsNotNull(region_code), EqualTo(chart,mostPopular)" in plan

unknown_field_census: decode each message once, parse only objects for keys

Symptom: The field census took 1191 CPU seconds per GB of messages on a 0.04 GB topic dump.
Evidence: The filter on whole objects repeated the UTF-8 decoding for each of its conditions, and plain strings such as ids went to the JSON parser, which raised an error for each.
Fix: Decode the text once before the filter, and look for nested keys only in values that begin as an object.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 624 -> 476 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 51 -> 41 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3424 -> 2071 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.36 -> 2.36 GB, longest task 116 -> 67 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 701 -> 436 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 61 -> 35 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -35,6 +35,10 @@ def _ends_as_object(text: Column) -> Column:
     return F.rtrim(text, F.lit(_JSON_BLANKS)).endswith("}")
 
 
+def _begins_as_object(text: Column) -> Column:
+    return F.ltrim(text, F.lit(_JSON_BLANKS)).startswith("{")
+
+
 def _stands_alone(text: Column) -> Column:
     """True when nothing follows the text's first JSON value. JSON readers stop after one
     complete value, so '{"id":"a"} x' reads as an object; inside an array and inside an
@@ -49,6 +53,12 @@ def is_json_object(text: Column) -> Column:
     return _ends_as_object(text) & F.json_object_keys(text).isNotNull() & _stands_alone(text)
 
 
+def object_keys(text: Column) -> Column:
+    """The keys of a JSON object, NULL for any other text. Text that begins otherwise isn't
+    given to the parser, whose errors cost far more than its reading."""
+    return F.when(_begins_as_object(text), F.json_object_keys(text))
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]
