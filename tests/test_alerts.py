@@ -82,6 +82,16 @@ def test_unpublished_items_come_out_once(spark, scratch):
     assert bag(spark.read.parquet(table).collect()) == bag(want)
 
 
+def test_unpublished_items_read_each_id_once(spark, scratch):
+    topic, inbox, table, checkpoint = (os.path.join(scratch, name) for name in ("topic", "polls", "missing", "ck"))
+    _stage(spark, topic, [[_message("a", 10, 1)]], 1)
+    poll = (1, minute(10), "mostPopular", "IN", 10, 200, '{"items": [{"id": "a"}]}')
+    spark.createDataFrame([poll], CHART_POLLS_SCHEMA).write.parquet(inbox)
+    query = alerts.start_unpublished_items(stream_chart_polls(spark, inbox), _stream(spark, topic), table, checkpoint, RUN)
+    assert query.awaitTermination(120)
+    assert query._jsq.explainInternal(False).count("get_json_object") == 1
+
+
 def test_parked_batches_are_stored_once_however_often_they_fail(spark, scratch):
     topic, table, parked, checkpoint = (os.path.join(scratch, name) for name in ("topic", "table", "parked", "ck"))
     batches = [[_message("a", k, k, offset=k), _message("a", k, k, offset=k)] for k in range(4)]

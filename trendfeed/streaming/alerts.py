@@ -116,8 +116,9 @@ def start_unpublished_items(
     a video with very many messages is spread over tasks; a message stands for its own hour and
     the one before, in which the poll may have been.
     """
-    items = responses.select_chart(polls.withWatermark("polled_at", watermark)).where(F.col("video_id").isNotNull())
-    items = items.drop("item").withColumn("hour", hour_start(F.col("polled_at")))
+    selected = responses.select_chart(polls.withWatermark("polled_at", watermark))
+    items = ingest.evaluate_once(selected, F.col("video_id"), "video_id", ["poll_id", "pos", "polled_at"])
+    items = items.where(F.col("video_id").isNotNull()).withColumn("hour", hour_start(F.col("polled_at")))
     hour = hour_start(F.col("timestamp"))
     published = (
         ingest.with_item(messages.withWatermark("timestamp", watermark), ["timestamp"])
